@@ -23,15 +23,15 @@ def typed_field(payload: Column, name: str, kind: str = "text") -> Column:
     """Read ``payload[name]`` as the given kind."""
     raw = payload[name]
     if kind == "id":
-        return F.try_cast(raw, "bigint")
+        return (raw).try_cast("bigint")
     if kind == "int":
-        return F.try_cast(raw, "int")
+        return (raw).try_cast("int")
     if kind == "money":
-        return F.try_cast(raw, MONEY)
+        return (raw).try_cast(MONEY)
     if kind == "time":
         return business_time(raw)
     if kind == "date":
-        return F.try_cast(F.substring(raw, 1, 10), "date")
+        return F.substring(raw, 1, 10).try_cast("date")
     if kind == "text":
         return raw
     raise ValueError(f"unknown field kind {kind!r}")

@@ -21,12 +21,15 @@ def select_changes(records: DataFrame, table: str, types: Iterable[str] | None =
     return records.where(cond)
 
 
-def status_transition(column: str, to: str, from_: str | None = None) -> Column:
+def status_transition(column: str, to: str, from_: str | None = None,
+                      current: Column | None = None) -> Column:
     """Update whose ``old`` holds ``column`` and whose new value is ``to``
-    (and, when ``from_`` is given, whose old value was ``from_``)."""
+    (and, when ``from_`` is given, whose old value was ``from_``). ``current`` is the new
+    value when it is already a column of its own (default ``data[column]``)."""
+    new = F.col("data")[column] if current is None else current
     cond = ((F.col("type") == "update")
             & F.coalesce(F.map_contains_key(F.col("old"), F.lit(column)), F.lit(False))
-            & (F.col("data")[column] == F.lit(to)))
+            & (new == F.lit(to)))
     if from_ is not None:
         cond = cond & (F.col("old")[column] == F.lit(from_))
     return cond
@@ -35,8 +38,8 @@ def status_transition(column: str, to: str, from_: str | None = None) -> Column:
 def quantity_increase(column: str) -> Column:
     """Added quantity of a record: an insert adds the whole quantity, an update adds new minus
     old when ``old`` holds the column and the new value is larger; otherwise null."""
-    new = F.try_cast(F.col("data")[column], "bigint")
-    old = F.try_cast(F.col("old")[column], "bigint")
+    new = (F.col("data")[column]).try_cast("bigint")
+    old = (F.col("old")[column]).try_cast("bigint")
     has_old = F.coalesce(F.map_contains_key(F.col("old"), F.lit(column)), F.lit(False))
     return (F.when(F.col("type") == "insert", new)
              .when((F.col("type") == "update") & has_old & (new > old), new - old))

@@ -74,3 +74,14 @@ def with_previous_day(daily: DataFrame, key: str, day: str = "day",
     """
     w = Window.partitionBy(key).orderBy(day)
     return daily.withColumn(out, F.lag(day).over(w))
+
+
+def last_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """The last row of each group by ``order``; the mirror of :func:`first_per_group`."""
+    keys = list(keys)
+    cols = [c for c in (columns if columns is not None else df.columns)
+            if c not in keys and c not in order]
+    packed = F.struct(*[F.col(c).alias(c) for c in list(order) + cols])
+    return (df.groupBy(*keys).agg(F.max(packed).alias("_last"))
+              .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in list(order) + cols]))

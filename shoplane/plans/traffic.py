@@ -74,15 +74,23 @@ def repair_new_visitor(events: DataFrame) -> DataFrame:
 class TrafficLog:
     """The behaviour-log facts derived from one raw log DataFrame (lazily, sharing lineage)."""
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame | None = None, repaired: DataFrame | None = None):
+        if raw is None and repaired is None:
+            raise ValueError("give the raw log or already repaired events")
         self.raw = raw
+        self._repaired = repaired
 
     @cached_property
     def events(self) -> DataFrame:
+        if self.raw is None:
+            return (self._repaired.withColumn("is_new", F.col("is_new_raw"))
+                    .drop("is_new_raw", "first_visit_day"))
         return logs.events(self.raw)
 
     @cached_property
     def repaired(self) -> DataFrame:
+        if self._repaired is not None:
+            return self._repaired
         return repair_new_visitor(self.events)
 
     @cached_property
