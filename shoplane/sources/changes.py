@@ -51,8 +51,13 @@ def change_records(raw: DataFrame) -> DataFrame:
     Columns: ``change_offset``, ``database``, ``table_name``, ``type``, ``ts``, ``xid``,
     ``data``, ``old``.
     """
-    parsed = (distinct_lines(raw, "change_offset")
-              .select("change_offset", parse_change(F.col("value")).alias("c"))
+    return parse_records(distinct_lines(raw, "change_offset"))
+
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Valid records of (change_offset, value) lines, row by row (no de-duplication), so it
+    also runs on a stream."""
+    parsed = (lines.select("change_offset", parse_change(F.col("value")).alias("c"))
               .where(is_change(F.col("c"))))
     return parsed.select(
         "change_offset",

@@ -69,12 +69,17 @@ def events(raw: DataFrame) -> DataFrame:
     ``has_page``, ``err_code``, ``err_msg``, ``has_err``, ``ts`` (epoch ms) and ``day``
     (+08:00 calendar day).
     """
-    parsed = (distinct_lines(raw)
-              .select("log_offset", parse_event(F.col("value")).alias("e"))
+    return parse_events(distinct_lines(raw))
+
+
+def parse_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flattened events of (log_offset, value) lines, row by row (no de-duplication), so it
+    also runs on a stream. ``keep`` columns of the lines are carried along."""
+    parsed = (lines.select("log_offset", *keep, parse_event(F.col("value")).alias("e"))
               .where(is_event(F.col("e"))))
     has_start = F.col("e.start").isNotNull() & F.ltrim(F.col("e.start")).startswith("{")
     return parsed.select(
-        "log_offset",
+        "log_offset", *keep,
         *[F.col(f"e.common.{c}").alias(c) for c in COMMON_FIELDS],
         *[F.col(f"e.page.{c}").alias(c) for c in PAGE_TEXT_FIELDS],
         F.col("e.page.during_time").alias("during_time"),
