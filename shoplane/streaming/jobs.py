@@ -12,23 +12,19 @@ any event-time stream. The batch jobs in :mod:`shoplane.plans` are the exact, wh
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from shoplane.functions.text import explode_keywords
-from shoplane.functions.timefmt import day_of_millis
 from shoplane.operators.selection import is_search_page
 from shoplane.plans.dims import routed_records
 from shoplane.plans.sensors import name_rows_of, reading_rows_of
 from shoplane.plans.trade import ShopChanges
-from shoplane.plans.traffic import TrafficLog
+from shoplane.plans.traffic import PAGE_COLUMNS, TrafficLog
 from shoplane.sources import changes, logs, sinks
 from shoplane.sources.config import routing_rules
+from shoplane.streaming.devices import device_sequence, unpack
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -106,67 +102,53 @@ def stream_change_facts(spark: SparkSession, feed: str, dictionary: str, out: st
 
 # ---------------------------------------------------------------- behaviour log
 
-REPAIR_STATE = "first_visit_day int"
-REPAIR_OUT = "log_offset long, payload string, is_new string, is_new_raw string"
-
-
-def _repair_device(key, batches: Iterator[pd.DataFrame], state: GroupState
-                   ) -> Iterator[pd.DataFrame]:
-    """Per device: the first event ever seen fixes the first-visit day (its day when sent with
-    is_new '1', else the day before); later '1's on other days become '0'."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "log_offset"])
-    if state.exists:
-        first_day = int(state.get[0])
-    else:
-        head = pdf.iloc[0]
-        first_day = int(head["day"]) - (0 if head["is_new"] == "1" else 1)
-        state.update((first_day,))
-    fixed = pdf["is_new"].where(~((pdf["is_new"] == "1") & (pdf["day"] != first_day)), "0")
-    yield pd.DataFrame({"log_offset": pdf["log_offset"], "payload": pdf["payload"],
-                        "is_new": fixed, "is_new_raw": pdf["is_new"]})
-
-
-def repaired_event_stream(raw: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Distinct events of a log stream with the new-visitor flag repaired per device.
-
-    The repair keeps one date per device in the state store (RocksDB on a cluster). Event
-    columns travel through the stateful step as one JSON payload and are restored after it.
-    """
-    lines = (raw.withWatermark("arrival_time", horizon)
-                .dropDuplicatesWithinWatermark(["value"]))
-    events = logs.parse_events(lines.select("log_offset", "value"))
-    payload_cols = [c for c in events.columns if c not in ("log_offset", "is_new")]
-    packed = events.select(
-        "log_offset", "mid", "ts", "is_new",
-        F.unix_date("day").alias("day"),
-        F.to_json(F.struct(*payload_cols), {"ignoreNullFields": "false"}).alias("payload"))
-    fixed = packed.groupBy("mid").applyInPandasWithState(
-        _repair_device, REPAIR_OUT, REPAIR_STATE, "append", "NoTimeout")
-    schema = events.select(*payload_cols).schema
-    return fixed.select("log_offset", F.from_json("payload", schema).alias("_e"), "is_new",
-                        "is_new_raw").select("log_offset", "_e.*", "is_new", "is_new_raw")
-
+# Delay of the event-time watermark of the per-device sequence: how late an event may arrive
+# and still be ordered into its device's history.
+SEQUENCE_DELAY = "1 hour"
 
 SPLIT_OUTPUTS = {"split_traffic_log": "pages", "start_log_detail": "starts",
                  "display_log_detail": "displays", "action_log_detail": "actions",
                  "error_log_detail": "errors"}
 
 
+def device_sequence_stream(raw: DataFrame, delay: str = SEQUENCE_DELAY) -> DataFrame:
+    """Events of a log stream released per device in event-time order, with the repaired
+    new-visitor flag, plus the visitor and bounce facts (see :mod:`shoplane.streaming.devices`).
+    """
+    lines = raw.select("log_offset", "value",
+                       F.sha2(F.col("value"), 256).alias("vhash"))
+    events = logs.parse_events(lines, keep=("vhash",))
+    return device_sequence(events, delay)
+
+
 def stream_traffic_split(spark: SparkSession, feed: str, out: str, checkpoint: str,
-                         trigger: dict | None = None, horizon: str = DEDUP_HORIZON
+                         trigger: dict | None = None, delay: str = SEQUENCE_DELAY
                          ) -> StreamingQuery:
     """Split the behaviour log into page, start, display, action and error outputs with the
-    repaired new-visitor flag; each batch replaces only its own partition of each output."""
-    repaired = repaired_event_stream(feed_stream(spark, feed), horizon)
+    repaired new-visitor flag, and write the unique-visitor and bounce facts.
+
+    Each output is a folder under ``out``; each micro-batch replaces only its own
+    ``batch_id`` partition, so a batch replayed after a failure rewrites the same rows, and the
+    checkpoint resumes the feed from its saved offsets with the device state intact.
+    """
+    raw = feed_stream(spark, feed)
+    sequence = device_sequence_stream(raw, delay)
+    payload_schema = logs.parse_events(
+        raw.select("log_offset", "value")).drop("log_offset", "is_new").schema
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        t = TrafficLog(repaired=batch)
+        rows = unpack(batch, payload_schema).persist()
+        events = rows.where(F.col("kind") == "event").drop("kind")
+        t = TrafficLog(repaired=events)
         for name, attr in SPLIT_OUTPUTS.items():
             sinks.write_summary(getattr(t, attr), f"{out}/{name}", batch_id)
-        batch.unpersist()
+        visitors = rows.where(F.col("kind") == "visitor").select("day", *PAGE_COLUMNS)
+        sinks.write_summary(visitors, f"{out}/unique_visitor_detail", batch_id)
+        bounces = rows.where(F.col("kind") == "bounce").select(*PAGE_COLUMNS)
+        sinks.write_summary(bounces, f"{out}/bounce_detail", batch_id)
+        rows.unpersist()
 
-    return _start(repaired, checkpoint, trigger).foreachBatch(write_batch).start()
+    return _start(sequence, checkpoint, trigger).foreachBatch(write_batch).start()
 
 
 def quarantine_log_lines(spark: SparkSession, feed: str, out: str, checkpoint: str,

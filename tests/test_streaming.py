@@ -47,17 +47,45 @@ def test_change_facts_stream_equals_batch_after_restart(spark, sf0001):
         assert expected.exceptAll(streamed).count() == 0, name
 
 
-def test_traffic_split_stream_equals_batch(spark, sf0001):
+def sentinel_line(spark, root):
+    """A made-up far-future page event of a made-up device: it moves the event-time
+    watermark past every real event, so the stream releases and decides all of them."""
+    top = spark.read.parquet(f"{root}/app_log.parquet").agg(
+        F.max("log_offset").alias("o"), F.max("arrival_time").alias("a")).first()
+    ts = 4102444800000  # 2100-01-01
+    value = ('{"common":{"mid":"sentinel-device","is_new":"0"},'
+             '"page":{"page_id":"home","during_time":1},"ts":%d}' % ts)
+    return spark.createDataFrame([(top.o + 1, top.a, value)],
+                                 "log_offset long, arrival_time timestamp, value string")
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_traffic_split_stream_equals_batch_after_restart(spark, sf0001):
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     parts = split_feed(spark, sf0001, "app_log", "log_offset", 3, f"{d}/parts")
     feed = f"{d}/feed"
-    move_parts(spark, parts, feed)
-    S.stream_traffic_split(spark, feed, f"{d}/out", f"{d}/ckpt").awaitTermination()
-    streamed = spark.read.parquet(f"{d}/out/split_traffic_log").drop("batch_id")
-    expected = traffic.split_traffic_log(spark, sf0001)
-    cols = [c for c in expected.columns if c != "log_offset"]
-    assert streamed.select(cols).exceptAll(expected.select(cols)).count() == 0
-    assert expected.select(cols).exceptAll(streamed.select(cols)).count() == 0
+    move_parts(spark, parts[:2], feed)
+    # A delay longer than any lag in the feed, so no event is too late to be ordered.
+    S.stream_traffic_split(spark, feed, f"{d}/out", f"{d}/ckpt",
+                           delay="30 days").awaitTermination()
+    move_parts(spark, parts[2:], feed)
+    sentinel_line(spark, sf0001).coalesce(1).write.mode("append").parquet(feed)
+    S.stream_traffic_split(spark, feed, f"{d}/out", f"{d}/ckpt",
+                           delay="30 days").awaitTermination()
+
+    def streamed(name):
+        return (spark.read.parquet(f"{d}/out/{name}").drop("batch_id")
+                .where(F.coalesce(F.col("mid") != "sentinel-device", F.lit(True))))
+
+    t = traffic.TrafficLog(spark.read.parquet(f"{sf0001}/app_log.parquet"))
+    assert same_rows(streamed("split_traffic_log"), t.pages)
+    assert same_rows(streamed("start_log_detail"), t.starts)
+    assert same_rows(streamed("display_log_detail"), t.displays)
+    assert same_rows(streamed("unique_visitor_detail"), t.unique_visitors)
+    assert same_rows(streamed("bounce_detail"), t.bounces)
 
 
 def test_dimension_stream_equals_batch(spark, sf0001):
