@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplane.sources.logs import distinct_lines
+from shoplane.sources.logs import first_copies
 
 # Declared schema of one change record.
 CHANGE_SCHEMA = (
@@ -45,30 +45,38 @@ def dirty_change_lines(raw: DataFrame) -> DataFrame:
                .select("change_offset", "value", "arrival_time"))
 
 
+def record_columns(c: Column) -> list[Column]:
+    """The columns of a parsed change record (see :func:`change_records`)."""
+    return [
+        c["database"].alias("database"),
+        c["table"].alias("table_name"),
+        c["type"].alias("type"),
+        c["ts"].alias("ts"),
+        c["xid"].alias("xid"),
+        c["data"].alias("data"),
+        c["old"].alias("old"),
+    ]
+
+
 def change_records(raw: DataFrame) -> DataFrame:
     """Distinct valid records of every database, at their smallest offset.
 
     Columns: ``change_offset``, ``database``, ``table_name``, ``type``, ``ts``, ``xid``,
     ``data``, ``old``.
     """
-    return parse_records(distinct_lines(raw, "change_offset"))
+    first = first_copies(raw, "change_offset", parse_change(F.col("value")))
+    return (first.where(is_change(F.col("p")))
+                 .select("change_offset", *record_columns(F.col("p"))))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Valid records of (change_offset, value) lines, row by row (no de-duplication), so it
-    also runs on a stream."""
-    parsed = (lines.select("change_offset", parse_change(F.col("value")).alias("c"))
+    also runs on a stream. The parse is a generator, so the validity filter cannot be pushed
+    below it and each line is parsed once."""
+    parsed = (lines.select("change_offset",
+                           F.explode(F.array(parse_change(F.col("value")))).alias("c"))
               .where(is_change(F.col("c"))))
-    return parsed.select(
-        "change_offset",
-        F.col("c.database").alias("database"),
-        F.col("c.table").alias("table_name"),
-        F.col("c.type").alias("type"),
-        F.col("c.ts").alias("ts"),
-        F.col("c.xid").alias("xid"),
-        F.col("c.data").alias("data"),
-        F.col("c.old").alias("old"),
-    )
+    return parsed.select("change_offset", *record_columns(F.col("c")))
 
 
 def shop_records(raw: DataFrame, database: str | None = SHOP_DATABASE) -> DataFrame:

@@ -5,7 +5,7 @@ version, channel, area, new-visitor flag), then either a ``start`` object or a `
 with optional ``displays`` and ``actions`` arrays, an optional ``err`` object and ``ts`` in epoch
 milliseconds. A line is an event when it parses as a JSON object with a ``common`` object and
 an integer ``ts``; every other line is quarantined with its text. Identical lines are one event,
-kept at their smallest offset.
+kept at their smallest offset; they are recognised by the digest of their text.
 """
 
 from __future__ import annotations
@@ -51,14 +51,47 @@ def dirty_log_lines(raw: DataFrame) -> DataFrame:
                .select("log_offset", "value", "arrival_time"))
 
 
-def distinct_lines(raw: DataFrame, offset: str = "log_offset") -> DataFrame:
-    """Identical lines collapse to one, at their smallest offset.
+def line_digest(value: Column) -> Column:
+    """SHA-256 of a line's text: equal exactly for identical lines (a collision of the digest has
+    never been found), and 64 bytes however long the line is."""
+    return F.sha2(value, 256)
 
-    A hash aggregation on the line text: partial aggregation folds repeats map-side before the
-    shuffle, so a line repeated many times costs one shuffled row per partition.
+
+def first_copies(raw: DataFrame, offset: str, parsed: Column) -> DataFrame:
+    """Each distinct line's parse, at the line's smallest offset: columns ``offset``, ``p``.
+
+    Lines are parsed where they are read and grouped by their digest, so the shuffle moves a
+    fixed-size key and the parsed value instead of the raw text, and a line repeated many times
+    is folded map-side before the shuffle. The aggregate keeps the whole parse, so every use of
+    the feed in one plan shares one scan, one parse and one shuffle (the exchanges are equal
+    and Spark reuses them), and filters on parsed fields stay above it, so no line is parsed
+    twice.
     """
-    return (raw.where(F.col("value").isNotNull())
-               .groupBy("value").agg(F.min(offset).alias(offset)))
+    lines = raw.where(F.col("value").isNotNull()).select(
+        offset, line_digest(F.col("value")).alias("_digest"), parsed.alias("p"))
+    first = lines.groupBy("_digest").agg(
+        F.min_by(F.struct(offset, "p"), F.col(offset)).alias("_first"))
+    return first.select(F.col(f"_first.{offset}").alias(offset), F.col("_first.p").alias("p"))
+
+
+def event_columns(e: Column) -> list[Column]:
+    """The flattened columns of a parsed event (see :func:`events`)."""
+    has_start = e["start"].isNotNull() & F.ltrim(e["start"]).startswith("{")
+    return [
+        *[e["common"][c].alias(c) for c in COMMON_FIELDS],
+        *[e["page"][c].alias(c) for c in PAGE_TEXT_FIELDS],
+        e["page"]["during_time"].alias("during_time"),
+        e["displays"].alias("displays"),
+        e["actions"].alias("actions"),
+        F.when(has_start, e["start"]).alias("start"),
+        has_start.alias("has_start"),
+        (e["page"].isNotNull() & ~has_start).alias("has_page"),
+        e["err"]["error_code"].alias("err_code"),
+        e["err"]["msg"].alias("err_msg"),
+        e["err"].isNotNull().alias("has_err"),
+        e["ts"].alias("ts"),
+        day_of_millis(e["ts"]).alias("day"),
+    ]
 
 
 def events(raw: DataFrame) -> DataFrame:
@@ -69,28 +102,19 @@ def events(raw: DataFrame) -> DataFrame:
     ``has_page``, ``err_code``, ``err_msg``, ``has_err``, ``ts`` (epoch ms) and ``day``
     (+08:00 calendar day).
     """
-    return parse_events(distinct_lines(raw))
+    first = first_copies(raw, "log_offset", parse_event(F.col("value")))
+    return (first.where(is_event(F.col("p")))
+                 .select("log_offset", *event_columns(F.col("p"))))
 
 
 def parse_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flattened events of (log_offset, value) lines, row by row (no de-duplication), so it
-    also runs on a stream. ``keep`` columns of the lines are carried along."""
-    parsed = (lines.select("log_offset", *keep, parse_event(F.col("value")).alias("e"))
+    also runs on a stream. ``keep`` columns of the lines are carried along.
+
+    The parse is produced by a generator so that Catalyst cannot push the validity filter
+    below it, which would parse every line once for the filter and once for the columns.
+    """
+    parsed = (lines.select("log_offset", *keep,
+                           F.explode(F.array(parse_event(F.col("value")))).alias("e"))
               .where(is_event(F.col("e"))))
-    has_start = F.col("e.start").isNotNull() & F.ltrim(F.col("e.start")).startswith("{")
-    return parsed.select(
-        "log_offset", *keep,
-        *[F.col(f"e.common.{c}").alias(c) for c in COMMON_FIELDS],
-        *[F.col(f"e.page.{c}").alias(c) for c in PAGE_TEXT_FIELDS],
-        F.col("e.page.during_time").alias("during_time"),
-        F.col("e.displays").alias("displays"),
-        F.col("e.actions").alias("actions"),
-        F.when(has_start, F.col("e.start")).alias("start"),
-        has_start.alias("has_start"),
-        (F.col("e.page").isNotNull() & ~has_start).alias("has_page"),
-        F.col("e.err.error_code").alias("err_code"),
-        F.col("e.err.msg").alias("err_msg"),
-        F.col("e.err").isNotNull().alias("has_err"),
-        F.col("e.ts").alias("ts"),
-        day_of_millis(F.col("e.ts")).alias("day"),
-    )
+    return parsed.select("log_offset", *keep, *event_columns(F.col("e")))

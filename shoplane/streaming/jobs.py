@@ -116,7 +116,7 @@ def device_sequence_stream(raw: DataFrame, delay: str = SEQUENCE_DELAY) -> DataF
     new-visitor flag, plus the visitor and bounce facts (see :mod:`shoplane.streaming.devices`).
     """
     lines = raw.select("log_offset", "value",
-                       F.sha2(F.col("value"), 256).alias("vhash"))
+                       logs.line_digest(F.col("value")).alias("vhash"))
     events = logs.parse_events(lines, keep=("vhash",))
     return device_sequence(events, delay)
 
