@@ -1,18 +1,14 @@
 """Text operators on whole columns: search keywords, word splitting and JSON tag arrays.
 
-Only Unicode NFKC normalisation has no JVM built-in; it runs as a vectorised pandas UDF
-(Arrow batches) on the search items alone. Tokenising, splitting and JSON handling stay in
-Spark SQL expressions.
+Everything runs inside the JVM as Spark SQL expressions. Spark has no NFKC function of its own,
+so normalisation calls the ICU normaliser that ships with Spark (it backs Spark's collations)
+through the built-in ``java_method``; no row leaves the JVM.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # A keyword token is a maximal run of Unicode letters and digits (Java regex classes).
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -21,10 +17,16 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 TAG_SCHEMA = "array<struct<contentTagName:string,contentTagId:string>>"
 
 
-@F.pandas_udf(StringType())
-def nfkc_lower(text: pd.Series) -> pd.Series:
+# ICU's static NFKC entry point: Normalizer.compose(text, compat=true).
+ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
+
+
+def nfkc_lower(text) -> Column:
     """NFKC-normalise then lower-case; full-width letters and compatibility forms fold."""
-    return text.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).lower())
+    col = F.col(text) if isinstance(text, str) else text
+    nfkc = F.call_function("java_method", F.lit(ICU_NORMALIZER), F.lit("compose"), col,
+                           F.lit(True))
+    return F.when(col.isNotNull(), F.lower(nfkc))
 
 
 def keyword_tokens(text) -> Column:

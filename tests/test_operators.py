@@ -82,8 +82,10 @@ def python_tokens(text):
 
 def test_keyword_tokens_fold_width_case_and_split_on_punctuation(spark):
     # Made-up search texts for the test.
-    texts = ["ＡＢＣ手机  Case", "iphone\t15,pro", "　全角　空格", "", "!!!", "夏季连衣裙2024"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, item string")
+    texts = ["ＡＢＣ手机  Case", "iphone\t15,pro", "　全角　空格", "", "!!!", "夏季连衣裙2024",
+             "ﬁne ①② x²", "ΣΑΣ ΟΔΟΣ", "ｶﾞﾗｽ STRAẞE"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(99, None)],
+                               "id long, item string")
     got = {}
     for r in explode_keywords(df, "item", ["id"]).collect():
         got.setdefault(r.id, []).append((r.position, r.keyword))
