@@ -105,10 +105,16 @@ def typed_dimension(dims: DataFrame, sink_table: str, spec: dict[str, str]) -> D
 class Dimensions:
     """Final dimension state and the lookups built on it."""
 
-    def __init__(self, bootstrap: DataFrame, feed: DataFrame, config_log: DataFrame):
+    def __init__(self, bootstrap: DataFrame | None, feed: DataFrame | None,
+                 config_log: DataFrame | None, current: DataFrame | None = None):
+        """``bootstrap``, ``feed`` and ``config_log`` are the raw initial load, change feed and
+        routing config; alternatively ``current`` holds already built dimension rows
+        (``sink_table``, ``id``, ``attrs``, ``updated_ts``), for example a landed table."""
         self.bootstrap = bootstrap
         self.feed = feed
         self.config_log = config_log
+        if current is not None:
+            self.current = current
 
     @cached_property
     def rules(self) -> DataFrame:

@@ -330,13 +330,17 @@ def traffic_segment_window(spark: SparkSession, root: str) -> DataFrame:
     return traffic_segment_window_of(_log(spark, root))
 
 
-def traffic_segment_daily(spark: SparkSession, root: str) -> DataFrame:
-    """The segment measures per +08:00 day."""
-    facts = segment_facts(_log(spark, root))
+def traffic_segment_daily_of(t: TrafficLog) -> DataFrame:
+    facts = segment_facts(t)
     return (facts.groupBy(day_of_millis("ts").alias("day"), *SEGMENT)
                  .agg(*[F.sum(m).alias(m) for m in SEGMENT_MEASURES]))
 
 
+def traffic_segment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The segment measures per +08:00 day."""
+    return traffic_segment_daily_of(_log(spark, root))
+
+
 KEY_PAGES = ("home", "good_detail")
 
 

@@ -1,10 +1,10 @@
 """The whole warehouse as one restartable chain: raw topics -> landed typed feeds ->
 dimension, fact and summary tables.
 
-Steps run in dependency order. The two expensive parses (the change topic into typed records,
-the behaviour log into repaired events) are landed once as Parquet tables; that cuts the
-lineage, and every later table reads the landed copy (the typed changes are partitioned by
-source table, so each fact job reads only its tables). Each step writes its table and then a
+Steps run in dependency order. The expensive parses (the change topic into typed records and
+dimension rows, the behaviour log into repaired events) are landed once as Parquet tables; that
+cuts the lineage, and every later table reads the landed copy (the typed changes are partitioned
+by source table, so each fact job reads only its tables), concurrently with its siblings. Each step writes its table and then a
 completion marker; a restarted build skips the steps whose marker exists, so a lost executor
 or a killed driver costs at most the step in flight. Outputs live under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``), or the session warehouse folder when no
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,13 +77,24 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+Step = tuple[str, Callable[[], DataFrame], list[str] | None]
+
+
 class WarehouseBuild:
-    """One build of every table from the feeds under ``root`` into ``out``."""
+    """One build of every table from the feeds under ``root`` into ``out``.
+
+    The build has two layers. The first parses the raw topics once: typed changes, repaired
+    events, the quarantines, the routing rules and the dimension tables. Every table of the
+    second layer reads only those landed tables, so its steps are independent and run as
+    concurrent Spark jobs (``parallel`` at a time), which keeps the cluster busy while a
+    small step is being scheduled.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, out: str):
+    def __init__(self, spark: SparkSession, root: str, out: str, parallel: int = 4):
         self.spark = spark
         self.root = root
         self.out = out.rstrip("/")
+        self.parallel = max(1, int(parallel))
         self.written: list[str] = []
 
     def path(self, name: str) -> str:
@@ -98,88 +110,91 @@ class WarehouseBuild:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(target)
             _touch(self.spark, f"{target}/{DONE_MARKER}")
-        self.written.append(name)
         return self.spark.read.parquet(target)
 
+    def layer(self, steps: list[Step]) -> dict[str, DataFrame]:
+        """Run independent steps concurrently; returns the written tables by name."""
+        with ThreadPoolExecutor(max_workers=self.parallel) as pool:
+            futures = {name: pool.submit(self.step, name, build, parts)
+                       for name, build, parts in steps}
+            tables = {name: f.result() for name, f in futures.items()}
+        self.written.extend(name for name, _, _ in steps)
+        return tables
+
     def run(self) -> DataFrame:
         spark, root = self.spark, self.root
-        typed = self.step("changes_typed",
-                          lambda: changes.change_records(read_table(spark, root, CHANGE_FEED)),
-                          partition_by=["table_name"])
-        self.step("dirty_change_lines",
-                  lambda: changes.dirty_change_lines(read_table(spark, root, CHANGE_FEED)))
         log = TrafficLog(read_table(spark, root, BEHAVIOUR_LOG))
-        repaired = self.step("events_repaired", lambda: log.repaired)
-        self.step("dirty_log_lines", lambda: traffic_jobs.dirty_log_lines(spark, root))
-
-        t = TrafficLog(repaired=repaired)
-        c = ShopChanges(None, read_table(spark, root, CODE_DICTIONARY), typed=typed)
         d = dim_jobs.dimensions(spark, root)
-
-        # Dimensions.
-        self.step("routing_rules_current", lambda: d.rules)
-        self.step("sync_dimensions", lambda: d.current, partition_by=["sink_table"])
-        self.step("dimension_sku_current", lambda: d.skus)
-        self.step("dimension_user_current", lambda: d.users)
-        self.step("sku_hierarchy", lambda: d.hierarchy)
-
-        # Behaviour facts and summaries.
-        for name, build in [
-            ("split_traffic_log", lambda: t.pages),
-            ("start_log_detail", lambda: t.starts),
-            ("display_log_detail", lambda: t.displays),
-            ("action_log_detail", lambda: t.actions),
-            ("error_log_detail", lambda: t.errors),
-            ("unique_visitor_detail", lambda: t.unique_visitors),
-            ("bounce_detail", lambda: t.bounces),
-            ("search_keyword_tokens", lambda: t.keyword_tokens),
-            ("keyword_window", lambda: traffic_jobs.keyword_window_of(t)),
-            ("traffic_segment_window", lambda: traffic_jobs.traffic_segment_window_of(t)),
-            ("home_detail_window", lambda: traffic_jobs.home_detail_window_of(t)),
-            ("login_window", lambda: traffic_jobs.login_window_of(t)),
-            ("device_daily_traffic", lambda: traffic_jobs.device_daily_traffic_of(t)),
-        ]:
-            self.step(name, build)
-
-        # Trade facts.
-        for name, build in [
-            ("cart_add_detail", lambda: c.cart_adds),
-            ("order_wide_detail", lambda: c.order_wide),
-            ("order_placed_detail", lambda: c.placed),
-            ("order_cancel_detail", lambda: c.cancelled),
-            ("payment_success_detail", lambda: c.paid_lines),
-            ("refund_request_detail", lambda: c.refund_requests),
-            ("refund_payment_detail", lambda: c.refund_payments(strict=False)),
-            ("coupon_claim_detail", lambda: c.coupon_claims),
-            ("coupon_order_detail", lambda: c.coupon_orders),
-            ("coupon_payment_detail", lambda: c.coupon_payments),
-            ("favorite_add_detail", lambda: c.favorite_adds),
-            ("comment_detail", lambda: c.comments),
-            ("registration_detail", lambda: c.registrations),
-        ]:
-            self.step(name, build)
-
-        # Trade summaries and rollups.
-        for name, build in [
-            ("cart_user_window", lambda: summaries.cart_user_window_of(c)),
-            ("payment_window", lambda: summaries.payment_window_of(c)),
-            ("order_window", lambda: summaries.order_window_of(c)),
-            ("province_order_window", lambda: summaries.province_order_window_of(c, d)),
-            ("user_spu_order_window", lambda: summaries.user_spu_order_window_of(c, d)),
+        landed = self.layer([
+            ("changes_typed",
+             lambda: changes.change_records(read_table(spark, root, CHANGE_FEED)),
+             ["table_name"]),
+            ("dirty_change_lines",
+             lambda: changes.dirty_change_lines(read_table(spark, root, CHANGE_FEED)), None),
+            ("events_repaired", lambda: log.repaired, None),
+            ("dirty_log_lines", lambda: traffic_jobs.dirty_log_lines(spark, root), None),
+            ("routing_rules_current", lambda: d.rules, None),
+            ("sync_dimensions", lambda: d.current, ["sink_table"]),
+        ])
+
+        t = TrafficLog(repaired=landed["events_repaired"])
+        c = ShopChanges(None, read_table(spark, root, CODE_DICTIONARY),
+                        typed=landed["changes_typed"])
+        d = dim_jobs.Dimensions(None, None, None, current=landed["sync_dimensions"])
+
+        self.layer([
+            # Dimensions.
+            ("dimension_sku_current", lambda: d.skus, None),
+            ("dimension_user_current", lambda: d.users, None),
+            ("sku_hierarchy", lambda: d.hierarchy, None),
+            # Behaviour facts and summaries.
+            ("split_traffic_log", lambda: t.pages, None),
+            ("start_log_detail", lambda: t.starts, None),
+            ("display_log_detail", lambda: t.displays, None),
+            ("action_log_detail", lambda: t.actions, None),
+            ("error_log_detail", lambda: t.errors, None),
+            ("unique_visitor_detail", lambda: t.unique_visitors, None),
+            ("bounce_detail", lambda: t.bounces, None),
+            ("search_keyword_tokens", lambda: t.keyword_tokens, None),
+            ("keyword_window", lambda: traffic_jobs.keyword_window_of(t), None),
+            ("traffic_segment_window", lambda: traffic_jobs.traffic_segment_window_of(t), None),
+            ("traffic_segment_daily", lambda: traffic_jobs.traffic_segment_daily_of(t),
+             ["day"]),
+            ("home_detail_window", lambda: traffic_jobs.home_detail_window_of(t), None),
+            ("login_window", lambda: traffic_jobs.login_window_of(t), None),
+            ("device_daily_traffic", lambda: traffic_jobs.device_daily_traffic_of(t), None),
+            # Trade facts.
+            ("cart_add_detail", lambda: c.cart_adds, None),
+            ("order_wide_detail", lambda: c.order_wide, None),
+            ("order_placed_detail", lambda: c.placed, None),
+            ("order_cancel_detail", lambda: c.cancelled, None),
+            ("payment_success_detail", lambda: c.paid_lines, None),
+            ("refund_request_detail", lambda: c.refund_requests, None),
+            ("refund_payment_detail", lambda: c.refund_payments(strict=False), None),
+            ("coupon_claim_detail", lambda: c.coupon_claims, None),
+            ("coupon_order_detail", lambda: c.coupon_orders, None),
+            ("coupon_payment_detail", lambda: c.coupon_payments, None),
+            ("favorite_add_detail", lambda: c.favorite_adds, None),
+            ("comment_detail", lambda: c.comments, None),
+            ("registration_detail", lambda: c.registrations, None),
+            # Trade summaries and rollups.
+            ("cart_user_window", lambda: summaries.cart_user_window_of(c), None),
+            ("payment_window", lambda: summaries.payment_window_of(c), None),
+            ("order_window", lambda: summaries.order_window_of(c), None),
+            ("province_order_window", lambda: summaries.province_order_window_of(c, d), None),
+            ("province_order_daily", lambda: summaries.province_order_daily_of(c, d), ["day"]),
+            ("user_spu_order_window", lambda: summaries.user_spu_order_window_of(c, d), None),
             ("user_category_refund_window",
-             lambda: summaries.user_category_refund_window_of(c, d)),
-            ("registration_window", lambda: summaries.registration_window_of(c)),
-            ("user_daily_trade", lambda: rollups.user_daily_trade_of(c)),
-            ("sku_daily_interactions", lambda: rollups.sku_daily_interactions_of(t, c)),
-        ]:
-            self.step(name, build)
-        self.step("order_line_enriched", lambda: rollups.order_line_enriched_of(c, d)
-                  .withColumn("create_date", day_of_time("create_time")),
-                  partition_by=["create_date"])
-
-        # Side feeds.
-        self.step("material_tag_rows", lambda: materials.material_tag_rows(spark, root))
-        self.step("sensor_left_join", lambda: sensors.sensor_left_join(spark, root))
+             lambda: summaries.user_category_refund_window_of(c, d), None),
+            ("registration_window", lambda: summaries.registration_window_of(c), None),
+            ("user_daily_trade", lambda: rollups.user_daily_trade_of(c), None),
+            ("sku_daily_interactions", lambda: rollups.sku_daily_interactions_of(t, c), None),
+            ("order_line_enriched", lambda: rollups.order_line_enriched_of(c, d)
+             .withColumn("create_date", day_of_time("create_time")), ["create_date"]),
+            # Side feeds.
+            ("material_tag_rows", lambda: materials.material_tag_rows(spark, root), None),
+            ("sensor_left_join", lambda: sensors.sensor_left_join(spark, root), None),
+        ])
         return self.summary()
 
     def summary(self) -> DataFrame:
