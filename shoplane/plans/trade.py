@@ -64,6 +64,23 @@ ORDER_WIDE_COLUMNS = [
     "order_detail_activity_id", "activity_id", "activity_rule_id", "order_detail_coupon_id",
     "coupon_id", "coupon_use_id", "type", "old", "row_op_ts", "order_change_offset",
 ]
+# Types of the order-wide columns, from the field kinds of the line and order records.
+KIND_TYPES = {"id": "bigint", "int": "int", "money": "decimal(16,2)", "time": "timestamp",
+              "text": "string"}
+ORDER_WIDE_TYPES = {
+    **{("source_type_id" if c == "source_type" else c): KIND_TYPES[k]
+       for c, k in LINE_SPEC.items()},
+    "source_type_name": "string",
+    **{c: KIND_TYPES[k] for c, k in ORDER_SPEC.items()},
+    "order_detail_activity_id": "bigint", "activity_id": "bigint", "activity_rule_id": "bigint",
+    "order_detail_coupon_id": "bigint", "coupon_id": "bigint", "coupon_use_id": "bigint",
+    "type": "string", "old": "map<string,string>", "row_op_ts": "timestamp",
+    "order_change_offset": "bigint",
+}
+ORDER_WIDE_SCHEMA = ", ".join(f"{c} {ORDER_WIDE_TYPES[c]}" for c in ORDER_WIDE_COLUMNS)
+# One order-wide row per line, order change and activity and coupon record.
+ORDER_WIDE_KEY = ["id", "order_change_offset", "order_detail_activity_id",
+                  "order_detail_coupon_id"]
 PLACED_COLUMNS = [
     "id", "order_id", "user_id", "sku_id", "sku_name", "sku_num", "order_price",
     "province_id", "activity_id", "activity_rule_id", "coupon_id", "create_time", "source_id",
@@ -83,6 +100,22 @@ REFUND_PAYMENT_COLUMNS = [
 ]
 
 
+def placed_lines_of(order_wide: DataFrame) -> DataFrame:
+    """Order-wide rows of the order's insert: the placed lines, dated by creation."""
+    return (order_wide.where(F.col("type") == "insert")
+            .withColumn("date_id", day_of_time("create_time"))
+            .select(*PLACED_COLUMNS))
+
+
+def cancelled_lines_of(order_wide: DataFrame) -> DataFrame:
+    """Order-wide rows whose order update set the status to cancelled."""
+    cond = status_transition("order_status", ORDER_CANCELLED, current=F.col("order_status"))
+    return (order_wide.where(cond)
+            .withColumn("cancel_time", F.col("operate_time"))
+            .withColumn("date_id", day_of_time("operate_time"))
+            .select(*CANCEL_COLUMNS))
+
+
 class ShopChanges:
     """Facts derived from one raw change feed and the code dictionary (lazy, shared lineage)."""
 
@@ -171,9 +204,7 @@ class ShopChanges:
     @cached_property
     def placed(self) -> DataFrame:
         """Order-wide rows of the order's insert: the placed lines."""
-        return (self.order_wide.where(F.col("type") == "insert")
-                .withColumn("date_id", day_of_time("create_time"))
-                .select(*PLACED_COLUMNS))
+        return placed_lines_of(self.order_wide)
 
     @cached_property
     def placed_lines(self) -> DataFrame:
@@ -184,11 +215,7 @@ class ShopChanges:
     @cached_property
     def cancelled(self) -> DataFrame:
         """Order-wide rows whose order update set the status to cancelled."""
-        cond = status_transition("order_status", ORDER_CANCELLED, current=F.col("order_status"))
-        return (self.order_wide.where(cond)
-                .withColumn("cancel_time", F.col("operate_time"))
-                .withColumn("date_id", day_of_time("operate_time"))
-                .select(*CANCEL_COLUMNS))
+        return cancelled_lines_of(self.order_wide)
 
     @cached_property
     def latest_lines(self) -> DataFrame:

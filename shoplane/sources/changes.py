@@ -69,14 +69,14 @@ def change_records(raw: DataFrame) -> DataFrame:
                  .select("change_offset", *record_columns(F.col("p"))))
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid records of (change_offset, value) lines, row by row (no de-duplication), so it
-    also runs on a stream. The parse is a generator, so the validity filter cannot be pushed
-    below it and each line is parsed once."""
-    parsed = (lines.select("change_offset",
+    also runs on a stream; ``keep`` columns of the lines are carried along. The parse is a
+    generator, so the validity filter cannot be pushed below it and each line is parsed once."""
+    parsed = (lines.select("change_offset", *keep,
                            F.explode(F.array(parse_change(F.col("value")))).alias("c"))
               .where(is_change(F.col("c"))))
-    return parsed.select("change_offset", *record_columns(F.col("c")))
+    return parsed.select("change_offset", *keep, *record_columns(F.col("c")))
 
 
 def shop_records(raw: DataFrame, database: str | None = SHOP_DATABASE) -> DataFrame:

@@ -20,7 +20,14 @@ from shoplane.functions.text import explode_keywords
 from shoplane.operators.selection import is_search_page
 from shoplane.plans.dims import routed_records
 from shoplane.plans.sensors import name_rows_of, reading_rows_of
-from shoplane.plans.trade import ShopChanges
+from shoplane.functions.timefmt import seconds_to_time
+from shoplane.functions.values import typed_field, typed_fields
+from shoplane.operators.joins import dictionary_lookup
+from shoplane.operators.selection import select_changes
+from shoplane.plans.trade import (LINE_SPEC, ORDER_SPEC, ORDER_WIDE_COLUMNS, ORDER_WIDE_KEY,
+                                  ORDER_WIDE_SCHEMA, ShopChanges, cancelled_lines_of,
+                                  placed_lines_of)
+from shoplane.sources.dictionary import code_names
 from shoplane.plans.traffic import PAGE_COLUMNS, TrafficLog
 from shoplane.sources import changes, logs, sinks
 from shoplane.sources.config import routing_rules
@@ -100,6 +107,102 @@ def stream_change_facts(spark: SparkSession, feed: str, dictionary: str, out: st
     return _start(lines, checkpoint, trigger).foreachBatch(write_batch).start()
 
 
+# How long a line waits for later changes of its order (in arrival time), and how far apart
+# the records of one order transaction (line, order insert, activity, coupon) may arrive.
+ORDER_UPDATE_RETENTION = "7 days"
+TRANSACTION_SPREAD = "1 day"
+
+
+def order_wide_stream(records: DataFrame, names: DataFrame,
+                      retention: str = ORDER_UPDATE_RETENTION,
+                      spread: str = TRANSACTION_SPREAD) -> DataFrame:
+    """The order-wide join on a stream of typed shop records that carry ``arrival_time``
+    (watermarked).
+
+    Lines are first left-joined to their activity and coupon records, which arrive with them
+    (within ``spread``); a line without one is emitted null-padded once the watermark has
+    passed that bound, never retracted. The result is inner-joined to every insert and update
+    of the line's order that arrives from ``spread`` before the line until ``retention``
+    after it: the join state keeps each line that long for late order changes, and each order
+    change for ``spread``.
+    """
+    bound = F.expr(f"INTERVAL {spread}")
+    keep = F.expr(f"INTERVAL {retention}")
+    data = F.col("data")
+    lines = (select_changes(records, "order_detail", ["insert"])
+             .select(*typed_fields(data, LINE_SPEC), F.col("arrival_time").alias("_l_at")))
+    lines = dictionary_lookup(lines, names, "source_type", "source_type_name")
+    lines = lines.withColumnRenamed("source_type", "source_type_id")
+    acts = (select_changes(records, "order_detail_activity", ["insert"])
+            .select(typed_field(data, "order_detail_id", "id").alias("_a_line"),
+                    typed_field(data, "id", "id").alias("order_detail_activity_id"),
+                    typed_field(data, "activity_id", "id").alias("activity_id"),
+                    typed_field(data, "activity_rule_id", "id").alias("activity_rule_id"),
+                    F.col("arrival_time").alias("_a_at")))
+    cpns = (select_changes(records, "order_detail_coupon", ["insert"])
+            .select(typed_field(data, "order_detail_id", "id").alias("_c_line"),
+                    typed_field(data, "id", "id").alias("order_detail_coupon_id"),
+                    typed_field(data, "coupon_id", "id").alias("coupon_id"),
+                    typed_field(data, "coupon_use_id", "id").alias("coupon_use_id"),
+                    F.col("arrival_time").alias("_c_at")))
+    orders = (select_changes(records, "order_info", ["insert", "update"])
+              .select(typed_field(data, "id", "id").alias("_o_id"),
+                      *typed_fields(data, ORDER_SPEC), "type", "old",
+                      seconds_to_time("ts").alias("row_op_ts"),
+                      F.col("change_offset").alias("order_change_offset"),
+                      F.col("arrival_time").alias("_o_at")))
+    with_act = lines.join(acts, (F.col("id") == F.col("_a_line"))
+                          & F.col("_a_at").between(F.col("_l_at") - bound,
+                                                   F.col("_l_at") + bound), "left")
+    with_cpn = with_act.join(cpns, (F.col("id") == F.col("_c_line"))
+                             & F.col("_c_at").between(F.col("_l_at") - bound,
+                                                      F.col("_l_at") + bound), "left")
+    wide = with_cpn.join(orders, (F.col("order_id") == F.col("_o_id"))
+                         & F.col("_o_at").between(F.col("_l_at") - bound,
+                                                  F.col("_l_at") + keep), "inner")
+    return wide.select(*ORDER_WIDE_COLUMNS)
+
+
+def stream_order_facts(spark: SparkSession, feed: str, dictionary: str, out: str,
+                       checkpoint: str, trigger: dict | None = None,
+                       horizon: str = DEDUP_HORIZON,
+                       retention: str = ORDER_UPDATE_RETENTION,
+                       spread: str = TRANSACTION_SPREAD) -> StreamingQuery:
+    """Order-wide rows of the change stream, and their placed and cancelled lines.
+
+    ``out/order_wide_detail`` is a keyed upsert log: ``key`` is the JSON of (line id, order
+    change offset, activity and coupon record ids), ``value`` the row; rows are final when
+    written (Spark holds a null-padded row until its bound has passed instead of retracting
+    it), so compacting the log by key gives the order-wide table. The placed and cancelled
+    lines are plain facts. Every output replaces only its micro-batch's partition, so a batch
+    replayed after a failure rewrites the same rows, and the checkpoint keeps the join state.
+    """
+    raw = feed_stream(spark, feed)
+    lines = (raw.withWatermark("arrival_time", horizon)
+                .dropDuplicatesWithinWatermark(["value"]))
+    records = (changes.parse_records(lines.select("change_offset", "arrival_time", "value"),
+                                     keep=("arrival_time",))
+               .where(F.col("database") == F.lit(changes.SHOP_DATABASE)))
+    names = code_names(spark.read.parquet(dictionary))
+    wide = order_wide_stream(records, names, retention, spread)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        log = sinks.upsert_log(batch, ORDER_WIDE_KEY, ["row_op_ts", "order_change_offset"])
+        sinks.write_summary(log, f"{out}/order_wide_detail", batch_id)
+        sinks.write_summary(placed_lines_of(batch), f"{out}/order_placed_detail", batch_id)
+        sinks.write_summary(cancelled_lines_of(batch), f"{out}/order_cancel_detail", batch_id)
+        batch.unpersist()
+
+    return _start(wide, checkpoint, trigger).foreachBatch(write_batch).start()
+
+
+def read_order_wide_log(spark: SparkSession, out: str) -> DataFrame:
+    """The order-wide table: the compacted upsert log written by :func:`stream_order_facts`."""
+    log = spark.read.parquet(f"{out}/order_wide_detail").drop("batch_id")
+    return sinks.compact_upsert_log(log, ORDER_WIDE_SCHEMA)
+
+
 # ---------------------------------------------------------------- behaviour log
 
 # Delay of the event-time watermark of the per-device sequence: how late an event may arrive

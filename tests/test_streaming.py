@@ -104,3 +104,36 @@ def test_dimension_stream_equals_batch(spark, sf0001):
         "sink_table", "id", norm.alias("a"), "updated_ts")
     assert streamed.exceptAll(expected).count() == 0
     assert expected.exceptAll(streamed).count() == 0
+
+
+def sentinel_change(spark, root):
+    """A made-up change record of a made-up table, received far in the future: it moves the
+    arrival-time watermark past every real record, so the stream emits all final rows."""
+    top = spark.read.parquet(f"{root}/db_changes.parquet").agg(
+        F.max("change_offset").alias("o")).first()
+    value = ('{"database":"shop_db","table":"sentinel_table","type":"insert",'
+             '"ts":4102444800,"data":{"id":1}}')
+    return spark.createDataFrame([(top.o + 1, value)], "change_offset long, value string") \
+        .select("change_offset", F.lit("2100-01-01 00:00:00").cast("timestamp")
+                .alias("arrival_time"), "value")
+
+
+def test_order_facts_stream_equals_batch_after_restart(spark, sf0001):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = split_feed(spark, sf0001, "db_changes", "change_offset", 3, f"{d}/parts")
+    feed = f"{d}/feed"
+    dic = f"{sf0001}/base_dic.parquet"
+    move_parts(spark, parts[:2], feed)
+    S.stream_order_facts(spark, feed, dic, f"{d}/out", f"{d}/ckpt").awaitTermination()
+    move_parts(spark, parts[2:], feed)
+    sentinel_change(spark, sf0001).coalesce(1).write.mode("append").parquet(feed)
+    S.stream_order_facts(spark, feed, dic, f"{d}/out", f"{d}/ckpt").awaitTermination()
+    batch = trade.shop_changes(spark, sf0001)
+
+    def flat(df):
+        return df.withColumn("old", F.to_json(F.array_sort(F.map_entries("old"))))
+
+    assert same_rows(flat(S.read_order_wide_log(spark, f"{d}/out")), flat(batch.order_wide))
+    for name, expected in [("order_placed_detail", batch.placed),
+                           ("order_cancel_detail", batch.cancelled)]:
+        assert same_rows(spark.read.parquet(f"{d}/out/{name}").drop("batch_id"), expected)
