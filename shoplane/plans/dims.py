@@ -31,12 +31,24 @@ from shoplane.sources.tables import BOOTSTRAP_FEED, CHANGE_FEED, ROUTING_CONFIG,
 MAX_BROADCAST_RULES = 10_000
 
 
-def routed_records(bootstrap: DataFrame, feed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct records of the initial load and the feed, without load markers, tagged with
-    their live rule; records of unconfigured tables are dropped."""
-    raw = bootstrap.select("change_offset", "value").unionByName(
-        feed.select("change_offset", "value"))
-    records = changes.drop_bootstrap_markers(changes.change_records(raw))
+def load_records(bootstrap: DataFrame, feed: DataFrame) -> DataFrame:
+    """Distinct typed records of the initial load and the change feed, all databases, with
+    ``from_bootstrap`` telling which feed a record came from.
+
+    The two feeds never share a line (their offsets and record types differ), so one
+    de-duplication over their union is the same as one per feed; fact jobs that also need
+    dimensions read the change-feed part of these records, so the feed is parsed once per plan.
+    """
+    raw = (bootstrap.select("change_offset", "value", F.lit(True).alias("from_bootstrap"))
+           .unionByName(feed.select("change_offset", "value",
+                                    F.lit(False).alias("from_bootstrap"))))
+    return changes.change_records(raw, carry=("from_bootstrap",))
+
+
+def routed_records(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """Typed records without load markers, tagged with their live rule; records of
+    unconfigured tables are dropped."""
+    records = changes.drop_bootstrap_markers(records)
     r = bounded_broadcast(rules, MAX_BROADCAST_RULES)
     joined = records.join(r, records["table_name"] == r["source_table"], "inner")
     columns = F.transform(F.split("sink_columns", ","), lambda c: F.trim(c))
@@ -106,23 +118,31 @@ class Dimensions:
     """Final dimension state and the lookups built on it."""
 
     def __init__(self, bootstrap: DataFrame | None, feed: DataFrame | None,
-                 config_log: DataFrame | None, current: DataFrame | None = None):
+                 config_log: DataFrame | None, current: DataFrame | None = None,
+                 records: DataFrame | None = None):
         """``bootstrap``, ``feed`` and ``config_log`` are the raw initial load, change feed and
-        routing config; alternatively ``current`` holds already built dimension rows
+        routing config. ``records`` may give their typed records (:func:`load_records`)
+        instead of the two feeds; ``current`` may give already built dimension rows
         (``sink_table``, ``id``, ``attrs``, ``updated_ts``), for example a landed table."""
         self.bootstrap = bootstrap
         self.feed = feed
         self.config_log = config_log
+        if records is not None:
+            self.records = records
         if current is not None:
             self.current = current
 
+    @cached_property
+    def records(self) -> DataFrame:
+        return load_records(self.bootstrap, self.feed)
+
     @cached_property
     def rules(self) -> DataFrame:
         return routing_rules(self.config_log)
 
     @cached_property
     def routed(self) -> DataFrame:
-        return routed_records(self.bootstrap, self.feed, self.rules)
+        return routed_records(self.records, self.rules)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -173,10 +193,11 @@ class Dimensions:
                         "category1_id", "category1_name")
 
 
-def dimensions(spark: SparkSession, root: str) -> Dimensions:
+def dimensions(spark: SparkSession, root: str, records: DataFrame | None = None
+               ) -> Dimensions:
     return Dimensions(read_table(spark, root, BOOTSTRAP_FEED),
                       read_table(spark, root, CHANGE_FEED),
-                      read_table(spark, root, ROUTING_CONFIG))
+                      read_table(spark, root, ROUTING_CONFIG), records=records)
 
 
 # ---------------------------------------------------------------- jobs

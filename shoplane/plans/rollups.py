@@ -15,7 +15,8 @@ from shoplane.functions.timefmt import day_of_millis, day_of_time
 from shoplane.functions.values import MONEY
 from shoplane.operators.joins import enrich
 from shoplane.operators.windows import union_measures
-from shoplane.plans.dims import Dimensions, dimensions
+from shoplane.plans.dims import Dimensions
+from shoplane.plans.summaries import shop_and_dimensions
 from shoplane.plans.trade import ShopChanges, shop_changes
 from shoplane.plans.traffic import TrafficLog
 from shoplane.sources.tables import BEHAVIOUR_LOG, read_table
@@ -197,4 +198,4 @@ def sku_daily_interactions(spark: SparkSession, root: str) -> DataFrame:
 
 def order_line_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Placed lines with province, product family, trademark and category names."""
-    return order_line_enriched_of(shop_changes(spark, root), dimensions(spark, root))
+    return order_line_enriched_of(*shop_and_dimensions(spark, root))

@@ -58,15 +58,15 @@ def record_columns(c: Column) -> list[Column]:
     ]
 
 
-def change_records(raw: DataFrame) -> DataFrame:
+def change_records(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Distinct valid records of every database, at their smallest offset.
 
     Columns: ``change_offset``, ``database``, ``table_name``, ``type``, ``ts``, ``xid``,
-    ``data``, ``old``.
+    ``data``, ``old``, then the ``carry`` columns of the kept copy.
     """
-    first = first_copies(raw, "change_offset", parse_change(F.col("value")))
+    first = first_copies(raw, "change_offset", parse_change(F.col("value")), carry)
     return (first.where(is_change(F.col("p")))
-                 .select("change_offset", *record_columns(F.col("p"))))
+                 .select("change_offset", *record_columns(F.col("p")), *carry))
 
 
 def parse_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -57,8 +57,10 @@ def line_digest(value: Column) -> Column:
     return F.sha2(value, 256)
 
 
-def first_copies(raw: DataFrame, offset: str, parsed: Column) -> DataFrame:
-    """Each distinct line's parse, at the line's smallest offset: columns ``offset``, ``p``.
+def first_copies(raw: DataFrame, offset: str, parsed: Column, carry: tuple[str, ...] = ()
+                 ) -> DataFrame:
+    """Each distinct line's parse, at the line's smallest offset: columns ``offset``, ``p``
+    and the ``carry`` columns of that copy.
 
     Lines are parsed where they are read and grouped by their digest, so the shuffle moves a
     fixed-size key and the parsed value instead of the raw text, and a line repeated many times
@@ -68,10 +70,11 @@ def first_copies(raw: DataFrame, offset: str, parsed: Column) -> DataFrame:
     twice.
     """
     lines = raw.where(F.col("value").isNotNull()).select(
-        offset, line_digest(F.col("value")).alias("_digest"), parsed.alias("p"))
+        offset, *carry, line_digest(F.col("value")).alias("_digest"), parsed.alias("p"))
     first = lines.groupBy("_digest").agg(
-        F.min_by(F.struct(offset, "p"), F.col(offset)).alias("_first"))
-    return first.select(F.col(f"_first.{offset}").alias(offset), F.col("_first.p").alias("p"))
+        F.min_by(F.struct(offset, "p", *carry), F.col(offset)).alias("_first"))
+    return first.select(F.col(f"_first.{offset}").alias(offset), F.col("_first.p").alias("p"),
+                        *[F.col(f"_first.{c}").alias(c) for c in carry])
 
 
 def event_columns(e: Column) -> list[Column]:

@@ -317,8 +317,8 @@ def stream_sync_dimensions(spark: SparkSession, feeds: list[str], config: str, o
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rules = routing_rules(spark.read.parquet(config))
-        empty = batch.limit(0).select("change_offset", "value")
-        routed = routed_records(empty, batch.select("change_offset", "value"), rules)
+        records = changes.change_records(batch.select("change_offset", "value"))
+        routed = routed_records(records, rules)
         keyed = routed.where(F.col("id").isNotNull())
         cells = keyed.select("sink_table", "id", "ts", "change_offset",
                              F.lit("__row__").alias("field"), F.col("type").alias("value"))
