@@ -12,25 +12,27 @@ any event-time stream. The batch jobs in :mod:`shoplane.plans` are the exact, wh
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplane.functions.text import explode_keywords
-from shoplane.operators.selection import is_search_page
-from shoplane.plans.dims import routed_records
-from shoplane.plans.sensors import name_rows_of, reading_rows_of
 from shoplane.functions.timefmt import seconds_to_time
-from shoplane.functions.values import typed_field, typed_fields
-from shoplane.operators.joins import dictionary_lookup
-from shoplane.operators.selection import select_changes
+from shoplane.functions.values import MONEY, typed_field, typed_fields
+from shoplane.operators.joins import dictionary_lookup, enrich
+from shoplane.operators.selection import is_search_page, select_changes
+from shoplane.operators.windows import WINDOW_SIZE
+from shoplane.plans.dims import routed_records, typed_dimension
+from shoplane.plans.sensors import name_rows_of, reading_rows_of
 from shoplane.plans.trade import (LINE_SPEC, ORDER_SPEC, ORDER_WIDE_COLUMNS, ORDER_WIDE_KEY,
                                   ORDER_WIDE_SCHEMA, ShopChanges, cancelled_lines_of,
                                   placed_lines_of)
-from shoplane.sources.dictionary import code_names
 from shoplane.plans.traffic import PAGE_COLUMNS, TrafficLog
 from shoplane.sources import changes, logs, sinks
 from shoplane.sources.config import routing_rules
+from shoplane.sources.dictionary import code_names
 from shoplane.streaming.devices import device_sequence, unpack
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -203,6 +205,50 @@ def read_order_wide_log(spark: SparkSession, out: str) -> DataFrame:
     return sinks.compact_upsert_log(log, ORDER_WIDE_SCHEMA)
 
 
+def fact_stream(spark: SparkSession, path: str) -> DataFrame:
+    """A file stream over a fact folder written by one of the streaming fact jobs (its files
+    are partitioned by ``batch_id``); new micro-batch partitions are picked up as they land."""
+    schema = spark.read.parquet(path).schema
+    return spark.readStream.schema(schema).parquet(path)
+
+
+def stream_province_order_window(spark: SparkSession, placed: str, dimensions: Callable[[],
+                                 DataFrame], store: str, checkpoint: str,
+                                 trigger: dict | None = None, delay: str = "1 hour"
+                                 ) -> StreamingQuery:
+    """Distinct orders and order amount per province per 10-second window, from the landed
+    placed-line facts (``placed``, as :func:`stream_order_facts` writes them), appended to the
+    summary store ``store`` once the watermark on ``create_time`` closes each window.
+
+    A line counts once (a replayed fact file is dropped by line id); distinct orders are the
+    size of the window's order-id set, the streaming form of a distinct count. Province names
+    are joined when the window is final, from ``dimensions()`` -- the current dimension rows
+    (``sink_table``, ``id``, ``attrs``), read again for every micro-batch so renamed
+    provinces are seen. Each micro-batch replaces only its own partition of the store.
+    """
+    lines = (fact_stream(spark, placed)
+             .where(F.col("create_time").isNotNull())
+             .withWatermark("create_time", delay)
+             .dropDuplicatesWithinWatermark(["id"]))
+    windows = (lines.groupBy(F.window("create_time", WINDOW_SIZE).alias("_w"), "province_id")
+               .agg(F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"),
+                    F.sum(F.coalesce("split_total_amount", F.lit(0).cast(MONEY)))
+                     .cast(MONEY).alias("order_amount"))
+               .select(F.col("_w.start").alias("stt"), F.col("_w.end").alias("edt"),
+                       "province_id", "order_count", "order_amount"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        provinces = (typed_dimension(dimensions(), "dim_base_province",
+                                     {"id": "bigint", "name": "string"})
+                     .select("id", F.col("name").alias("province_name")))
+        named = enrich(batch, provinces, "province_id").select(
+            "stt", "edt", "province_id", "province_name", "order_count", "order_amount")
+        sinks.write_summary(named, f"{store}/province_order_window", batch_id)
+
+    return (_start(windows, checkpoint, trigger).outputMode("append")
+            .foreachBatch(write_batch).start())
+
+
 # ---------------------------------------------------------------- behaviour log
 
 # Delay of the event-time watermark of the per-device sequence: how late an event may arrive

@@ -137,3 +137,30 @@ def test_order_facts_stream_equals_batch_after_restart(spark, sf0001):
     for name, expected in [("order_placed_detail", batch.placed),
                            ("order_cancel_detail", batch.cancelled)]:
         assert same_rows(spark.read.parquet(f"{d}/out/{name}").drop("batch_id"), expected)
+
+
+def test_province_window_stream_equals_batch(spark, sf0001):
+    from shoplane.plans import dims, summaries
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    placed = trade.order_placed_detail(spark, sf0001)
+    # The placed facts land in two micro-batch partitions, then a made-up line far in the
+    # future closes every real window.
+    halves = placed.randomSplit([0.5, 0.5], seed=5)
+    for i, half in enumerate(halves):
+        half.withColumn("batch_id", F.lit(i)).write.mode("append") \
+            .partitionBy("batch_id").parquet(f"{d}/placed")
+    current = dims.sync_dimensions(spark, sf0001)
+    query = S.stream_province_order_window(spark, f"{d}/placed", lambda: current,
+                                           f"{d}/store", f"{d}/ckpt", delay="30 days")
+    query.awaitTermination()
+    sentinel = placed.limit(1).select(
+        F.lit(-1).cast("bigint").alias("id"),
+        *[c for c in placed.columns if c not in ("id", "create_time")],
+        F.lit("2100-01-01 00:00:00").cast("timestamp").alias("create_time"))
+    sentinel.select(*placed.columns).withColumn("batch_id", F.lit(2)).write.mode("append") \
+        .partitionBy("batch_id").parquet(f"{d}/placed")
+    S.stream_province_order_window(spark, f"{d}/placed", lambda: current, f"{d}/store",
+                                   f"{d}/ckpt", delay="30 days").awaitTermination()
+    streamed = spark.read.parquet(f"{d}/store/province_order_window").drop("batch_id")
+    assert same_rows(streamed, summaries.province_order_window(spark, sf0001))
