@@ -346,6 +346,11 @@ def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:
     return None if best is None else f"{root.rstrip('/')}/batch={best:012d}"
 
 
+# Snapshot cells that are not columns: the key's latest record type, and its latest delete.
+ROW_CELL = "__row__"
+DELETE_CELL = "__delete__"
+
+
 def stream_sync_dimensions(spark: SparkSession, feeds: list[str], config: str, out: str,
                            checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert every dimension table from the change stream, routed by the live rules.
@@ -367,7 +372,11 @@ def stream_sync_dimensions(spark: SparkSession, feeds: list[str], config: str, o
         routed = routed_records(records, rules)
         keyed = routed.where(F.col("id").isNotNull())
         cells = keyed.select("sink_table", "id", "ts", "change_offset",
-                             F.lit("__row__").alias("field"), F.col("type").alias("value"))
+                             F.lit(ROW_CELL).alias("field"), F.col("type").alias("value"))
+        cells = cells.unionByName(
+            keyed.where(F.col("type") == "delete")
+                 .select("sink_table", "id", "ts", "change_offset",
+                         F.lit(DELETE_CELL).alias("field"), F.col("type").alias("value")))
         cells = cells.unionByName(keyed.select(
             "sink_table", "id", "ts", "change_offset",
             F.explode("cells").alias("field", "value")))
@@ -384,13 +393,27 @@ def stream_sync_dimensions(spark: SparkSession, feeds: list[str], config: str, o
     return _start(raw, checkpoint, trigger).foreachBatch(write_batch).start()
 
 
-def read_dimension_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """Current dimension rows (sink_table, id, attrs, updated_ts) of the latest snapshot."""
+def read_dimension_snapshot(spark: SparkSession, out: str, apply_deletes: bool = False
+                            ) -> DataFrame:
+    """Current dimension rows (sink_table, id, attrs, updated_ts) of the latest snapshot.
+
+    With ``apply_deletes`` a key whose latest record is a delete has no row, and a key deleted
+    earlier keeps only the columns written after its latest delete.
+    """
     latest = _latest_snapshot(spark, f"{out}/cells", 1 << 62)
     cells = spark.read.parquet(latest)
-    rows = cells.where(F.col("field") == "__row__").select("sink_table", "id",
-                                                           F.col("ts").alias("updated_ts"))
-    attrs = (cells.where(F.col("field") != "__row__").groupBy("sink_table", "id")
+    key = ["sink_table", "id"]
+    rows = cells.where(F.col("field") == ROW_CELL)
+    values = cells.where(~F.col("field").isin(ROW_CELL, DELETE_CELL))
+    if apply_deletes:
+        rows = rows.where(F.col("value") != "delete")
+        deleted = cells.where(F.col("field") == DELETE_CELL).select(
+            *key, F.struct("ts", "change_offset").alias("_deleted"))
+        values = (values.join(deleted, key, "left")
+                  .where(F.col("_deleted").isNull()
+                         | (F.struct("ts", "change_offset") > F.col("_deleted"))))
+    rows = rows.select(*key, F.col("ts").alias("updated_ts"))
+    attrs = (values.groupBy(*key)
              .agg(F.map_from_entries(F.collect_list(F.struct("field", "value")))
                   .alias("attrs")))
     return (rows.join(attrs, ["sink_table", "id"], "left")

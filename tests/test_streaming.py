@@ -104,6 +104,10 @@ def test_dimension_stream_equals_batch(spark, sf0001):
         "sink_table", "id", norm.alias("a"), "updated_ts")
     assert streamed.exceptAll(expected).count() == 0
     assert expected.exceptAll(streamed).count() == 0
+    kept = S.read_dimension_snapshot(spark, f"{d}/out", apply_deletes=True).select(
+        "sink_table", "id", norm.alias("a"), "updated_ts")
+    assert same_rows(kept, dims.sync_dimensions_apply_deletes(spark, sf0001).select(
+        "sink_table", "id", norm.alias("a"), "updated_ts"))
 
 
 def sentinel_change(spark, root):
