@@ -116,6 +116,49 @@ def cancelled_lines_of(order_wide: DataFrame) -> DataFrame:
             .select(*CANCEL_COLUMNS))
 
 
+# Columns of a matched (placed line, payment) row that a paid line keeps, and the order that
+# picks a line's payment: the latest payment, then the greatest activity and coupon.
+PAID_SOURCE_COLUMNS = [
+    "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id",
+    "activity_rule_id", "coupon_id", "payment_type_code", "payment_type_name", "callback_time",
+    "source_id", "source_type_id", "source_type_name", "sku_num", "order_price",
+    "split_activity_amount", "split_coupon_amount", "split_total_amount",
+]
+PAYMENT_ORDER = ["_p_ts", "_p_offset", "activity_id", "coupon_id"]
+PAID_LINE_SCHEMA = (
+    "order_detail_id bigint, order_id bigint, user_id bigint, sku_id bigint, sku_name string, "
+    "province_id bigint, activity_id bigint, activity_rule_id bigint, coupon_id bigint, "
+    "payment_type_code string, payment_type_name string, callback_time timestamp, "
+    "source_id bigint, source_type_id string, source_type_name string, sku_num int, "
+    "order_price decimal(16,2), split_activity_amount decimal(16,2), "
+    "split_coupon_amount decimal(16,2), split_payment_amount decimal(16,2), date_id date, "
+    "row_op_ts timestamp"
+)
+
+
+def successful_payments(records: DataFrame, names: DataFrame) -> DataFrame:
+    """``payment_info`` updates whose status is paid, with the payment-type name (an unknown
+    type drops the payment): ``_p_order``, ``payment_type_code``, ``callback_time``,
+    ``_p_ts`` (epoch seconds), ``_p_offset``, ``payment_type_name``."""
+    data = F.col("data")
+    paid = (select_changes(records, "payment_info", ["update"])
+            .where(data["payment_status"] == PAYMENT_SUCCEEDED)
+            .select(typed_field(data, "order_id", "id").alias("_p_order"),
+                    data["payment_type"].alias("payment_type_code"),
+                    typed_field(data, "callback_time", "time").alias("callback_time"),
+                    F.col("ts").alias("_p_ts"),
+                    F.col("change_offset").alias("_p_offset")))
+    return dictionary_lookup(paid, names, "payment_type_code", "payment_type_name")
+
+
+def paid_line_columns() -> list:
+    """The paid-line columns of a matched row (line ``id`` and ``PAID_SOURCE_COLUMNS``)."""
+    return [F.col("id").alias("order_detail_id"), *PAID_SOURCE_COLUMNS[:-1],
+            F.col("split_total_amount").alias("split_payment_amount"),
+            day_of_time("callback_time").alias("date_id"),
+            seconds_to_time("_p_ts").alias("row_op_ts")]
+
+
 class ShopChanges:
     """Facts derived from one raw change feed and the code dictionary (lazy, shared lineage)."""
 
@@ -248,14 +291,7 @@ class ShopChanges:
     @cached_property
     def payments(self) -> DataFrame:
         """Payment updates with a successful status (``old`` is not checked)."""
-        paid = (self.table("payment_info", ["update"])
-                .where(F.col("data")["payment_status"] == PAYMENT_SUCCEEDED)
-                .select(typed_field(F.col("data"), "order_id", "id").alias("_p_order"),
-                        F.col("data")["payment_type"].alias("payment_type_code"),
-                        typed_field(F.col("data"), "callback_time", "time").alias("callback_time"),
-                        F.col("ts").alias("_p_ts"),
-                        F.col("change_offset").alias("_p_offset")))
-        return dictionary_lookup(paid, self.names, "payment_type_code", "payment_type_name")
+        return successful_payments(self.records, self.names)
 
     @cached_property
     def paid_lines(self) -> DataFrame:
@@ -264,18 +300,8 @@ class ShopChanges:
         pays = self.payments
         matched = time_bounded_join(placed, pays, placed["order_id"] == pays["_p_order"],
                                     placed["_l_ts"], pays["_p_ts"], PAYMENT_JOIN_SECONDS)
-        cols = ["order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id",
-                "activity_rule_id", "coupon_id", "payment_type_code", "payment_type_name",
-                "callback_time", "source_id", "source_type_id", "source_type_name", "sku_num",
-                "order_price", "split_activity_amount", "split_coupon_amount",
-                "split_total_amount"]
-        best = last_per_group(matched, ["id"], ["_p_ts", "_p_offset", "activity_id",
-                                                "coupon_id"], cols)
-        return best.select(
-            F.col("id").alias("order_detail_id"), *cols[:-1],
-            F.col("split_total_amount").alias("split_payment_amount"),
-            day_of_time("callback_time").alias("date_id"),
-            seconds_to_time("_p_ts").alias("row_op_ts"))
+        best = last_per_group(matched, ["id"], PAYMENT_ORDER, PAID_SOURCE_COLUMNS)
+        return best.select(*paid_line_columns())
 
     # ------------------------------------------------------------ refunds
 

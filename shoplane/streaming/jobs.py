@@ -27,8 +27,9 @@ from shoplane.operators.windows import WINDOW_SIZE
 from shoplane.plans.dims import routed_records, typed_dimension
 from shoplane.plans.sensors import name_rows_of, reading_rows_of
 from shoplane.plans.trade import (LINE_SPEC, ORDER_SPEC, ORDER_WIDE_COLUMNS, ORDER_WIDE_KEY,
-                                  ORDER_WIDE_SCHEMA, ShopChanges, cancelled_lines_of,
-                                  placed_lines_of)
+                                  ORDER_WIDE_SCHEMA, PAID_LINE_SCHEMA, PAYMENT_JOIN_SECONDS,
+                                  PAYMENT_ORDER, ShopChanges, cancelled_lines_of,
+                                  paid_line_columns, placed_lines_of, successful_payments)
 from shoplane.plans.traffic import PAGE_COLUMNS, TrafficLog
 from shoplane.sources import changes, logs, sinks
 from shoplane.sources.config import routing_rules
@@ -212,6 +213,47 @@ def fact_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
 
+# How late (in event time) a placed line or a payment may arrive and still be matched.
+PAYMENT_DELAY = "6 hours"
+
+
+def stream_payment_facts(spark: SparkSession, placed: str, feed: str, dictionary: str,
+                         out: str, checkpoint: str, trigger: dict | None = None,
+                         delay: str = PAYMENT_DELAY) -> StreamingQuery:
+    """Paid lines as an upsert log keyed by ``order_detail_id``.
+
+    The landed placed-line facts (``placed``, as :func:`stream_order_facts` writes them) are
+    joined to successful payments of the change stream whose commit time is within 905 seconds
+    of the order's, a stream-stream interval join whose state Spark drops once the watermark
+    (``delay`` behind the latest event time) has passed the bound. Every match is written with
+    its sequence (payment time and offset, then activity and coupon); compacting the log by key
+    keeps the latest payment of each line, and a repeated line or fact file only rewrites an
+    entry with the same key and sequence. The exactly-once file sink and the checkpoint make a
+    restart resume without loss or duplicates.
+    """
+    bound = F.expr(f"INTERVAL {PAYMENT_JOIN_SECONDS} SECONDS")
+    lines = (fact_stream(spark, placed).drop("batch_id")
+             .withWatermark("row_op_ts", delay))
+    records = (changes.parse_records(feed_stream(spark, feed).select("change_offset", "value"))
+               .where(F.col("database") == F.lit(changes.SHOP_DATABASE)))
+    pays = (successful_payments(records, code_names(spark.read.parquet(dictionary)))
+            .withColumn("_p_time", F.timestamp_seconds("_p_ts"))
+            .withWatermark("_p_time", delay))
+    matched = lines.join(pays, (F.col("order_id") == F.col("_p_order"))
+                         & F.col("_p_time").between(F.col("row_op_ts") - bound,
+                                                    F.col("row_op_ts") + bound), "inner")
+    rows = matched.select(*paid_line_columns(), "_p_ts", "_p_offset")
+    log = sinks.upsert_log(rows.drop("_p_ts", "_p_offset"), ["order_detail_id"],
+                           PAYMENT_ORDER, source=rows)
+    return (_start(log, checkpoint, trigger).format("parquet").option("path", out)
+            .outputMode("append").start())
+
+
+def read_payment_log(spark: SparkSession, out: str) -> DataFrame:
+    """The paid lines: the compacted upsert log written by :func:`stream_payment_facts`."""
+    return sinks.compact_upsert_log(spark.read.parquet(out), PAID_LINE_SCHEMA)
+
+
 def stream_province_order_window(spark: SparkSession, placed: str, dimensions: Callable[[],
                                  DataFrame], store: str, checkpoint: str,
                                  trigger: dict | None = None, delay: str = "1 hour"

@@ -167,4 +167,41 @@ def test_province_window_stream_equals_batch(spark, sf0001):
     S.stream_province_order_window(spark, f"{d}/placed", lambda: current, f"{d}/store",
                                    f"{d}/ckpt", delay="30 days").awaitTermination()
     streamed = spark.read.parquet(f"{d}/store/province_order_window").drop("batch_id")
+    assert streamed.count() > 0
     assert same_rows(streamed, summaries.province_order_window(spark, sf0001))
+
+
+def test_payment_stream_equals_batch_after_restart(spark, sf0001):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    placed = trade.order_placed_detail(spark, sf0001)
+    halves = placed.randomSplit([0.5, 0.5], seed=3)
+    parts = split_feed(spark, sf0001, "db_changes", "change_offset", 2, f"{d}/parts")
+    dic = f"{sf0001}/base_dic.parquet"
+
+    def run():
+        S.stream_payment_facts(spark, f"{d}/placed", f"{d}/feed", dic, f"{d}/out",
+                               f"{d}/ckpt", delay="30 days").awaitTermination()
+
+    halves[0].withColumn("batch_id", F.lit(0)).write.partitionBy("batch_id") \
+        .parquet(f"{d}/placed")
+    move_parts(spark, parts[:1], f"{d}/feed")
+    run()
+    halves[1].withColumn("batch_id", F.lit(1)).write.mode("append").partitionBy("batch_id") \
+        .parquet(f"{d}/placed")
+    move_parts(spark, parts[1:], f"{d}/feed")
+    # A made-up placed line and a made-up payment far in the future move the watermark of both
+    # inputs past every real row, so the join state is flushed.
+    far = F.lit("2100-01-01 00:00:00").cast("timestamp")
+    placed.limit(1).withColumn("id", F.lit(-1).cast("bigint")).withColumn("row_op_ts", far) \
+        .withColumn("batch_id", F.lit(2)).write.mode("append").partitionBy("batch_id") \
+        .parquet(f"{d}/placed")
+    value = ('{"database":"shop_db","table":"payment_info","type":"update","ts":4102444800,'
+             '"data":{"order_id":-2,"payment_type":"1101","payment_status":"1602"}}')
+    top = spark.read.parquet(f"{sf0001}/db_changes.parquet").agg(F.max("change_offset")).first()[0]
+    spark.createDataFrame([(top + 1, value)], "change_offset long, value string") \
+        .select("change_offset", far.alias("arrival_time"), "value") \
+        .coalesce(1).write.mode("append").parquet(f"{d}/feed")
+    run()
+    streamed = S.read_payment_log(spark, f"{d}/out")
+    assert streamed.count() > 0
+    assert same_rows(streamed, trade.payment_success_detail(spark, sf0001))
