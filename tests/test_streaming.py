@@ -205,3 +205,22 @@ def test_payment_stream_equals_batch_after_restart(spark, sf0001):
     streamed = S.read_payment_log(spark, f"{d}/out")
     assert streamed.count() > 0
     assert same_rows(streamed, trade.payment_success_detail(spark, sf0001))
+
+
+def test_keyword_window_stream_equals_batch_after_restart(spark, sf0001):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = split_feed(spark, sf0001, "app_log", "log_offset", 2, f"{d}/parts")
+    feed = f"{d}/feed"
+
+    def run():
+        S.stream_keyword_window(spark, feed, f"{d}/out", f"{d}/ckpt",
+                                delay="30 days").awaitTermination()
+
+    move_parts(spark, parts[:1], feed)
+    run()
+    move_parts(spark, parts[1:], feed)
+    sentinel_line(spark, sf0001).coalesce(1).write.mode("append").parquet(feed)
+    run()
+    streamed = spark.read.parquet(f"{d}/out")
+    assert streamed.count() > 0
+    assert same_rows(streamed, traffic.keyword_window(spark, sf0001))
