@@ -22,7 +22,7 @@ from shoplane.functions.text import explode_keywords
 from shoplane.functions.timefmt import seconds_to_time
 from shoplane.functions.values import MONEY, typed_field, typed_fields
 from shoplane.operators.joins import dictionary_lookup, enrich
-from shoplane.operators.selection import is_search_page, select_changes
+from shoplane.operators.selection import is_login_page, is_search_page, select_changes
 from shoplane.operators.windows import WINDOW_SIZE
 from shoplane.plans.dims import routed_records, typed_dimension
 from shoplane.plans.sensors import name_rows_of, reading_rows_of
@@ -30,10 +30,11 @@ from shoplane.plans.trade import (LINE_SPEC, ORDER_SPEC, ORDER_WIDE_COLUMNS, ORD
                                   ORDER_WIDE_SCHEMA, PAID_LINE_SCHEMA, PAYMENT_JOIN_SECONDS,
                                   PAYMENT_ORDER, ShopChanges, cancelled_lines_of,
                                   paid_line_columns, placed_lines_of, successful_payments)
-from shoplane.plans.traffic import PAGE_COLUMNS, TrafficLog
+from shoplane.plans.traffic import PAGE_COLUMNS, RETURNING_GAP_DAYS, TrafficLog
 from shoplane.sources import changes, logs, sinks
 from shoplane.sources.config import routing_rules
 from shoplane.sources.dictionary import code_names
+from shoplane.streaming.daily import daily_firsts_stream
 from shoplane.streaming.devices import device_sequence, unpack
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -369,6 +370,29 @@ def stream_keyword_window(spark: SparkSession, feed: str, out: str, checkpoint:
             .outputMode("append").start())
 
 
+def stream_login_facts(spark: SparkSession, feed: str, out: str, checkpoint: str,
+                       trigger: dict | None = None, delay: str = SEQUENCE_DELAY
+                       ) -> StreamingQuery:
+    """Each user's first login of each day, flagged when the previous login day is 8 or more
+    days earlier, from the behaviour-log stream (exactly-once file sink).
+
+    Login pages are ordered per user in event time by :mod:`shoplane.streaming.daily`, so the
+    facts equal the batch job for every login within the watermark ``delay``. A repeated line
+    has the same time as its first copy and is never the first of its day.
+    """
+    events = logs.parse_events(feed_stream(spark, feed).select("log_offset", "value"))
+    logins = events.where(F.col("has_page") & is_login_page())
+    firsts = daily_firsts_stream(logins, "uid", "ts", "log_offset",
+                                 ["log_offset", "uid", "ts"], delay)
+    returning = (F.col("prev_day").isNotNull()
+                 & (F.datediff("day", "prev_day") >= RETURNING_GAP_DAYS))
+    facts = firsts.select("log_offset", "uid", "day", "ts",
+                          F.col("prev_day").alias("prev_login_day"),
+                          F.coalesce(returning, F.lit(False)).alias("is_returning"))
+    return (_start(facts, checkpoint, trigger).format("parquet").option("path", out)
+            .outputMode("append").start())
+
+
 # ---------------------------------------------------------------- dimensions
 
 def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:

@@ -224,3 +224,25 @@ def test_keyword_window_stream_equals_batch_after_restart(spark, sf0001):
     streamed = spark.read.parquet(f"{d}/out")
     assert streamed.count() > 0
     assert same_rows(streamed, traffic.keyword_window(spark, sf0001))
+
+
+def test_login_facts_stream_equals_batch_after_restart(spark, sf0001):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parts = split_feed(spark, sf0001, "app_log", "log_offset", 2, f"{d}/parts")
+    feed = f"{d}/feed"
+
+    def run():
+        S.stream_login_facts(spark, feed, f"{d}/out", f"{d}/ckpt",
+                             delay="30 days").awaitTermination()
+
+    move_parts(spark, parts[:1], feed)
+    run()
+    move_parts(spark, parts[1:], feed)
+    # The watermark follows login pages only, so the far-future row is a made-up login.
+    sentinel = sentinel_line(spark, sf0001).withColumn(
+        "value", F.regexp_replace("value", '"is_new":"0"', '"is_new":"0","uid":"sentinel-user"'))
+    sentinel.coalesce(1).write.mode("append").parquet(feed)
+    run()
+    streamed = spark.read.parquet(f"{d}/out").where(F.col("uid") != "sentinel-user")
+    assert streamed.count() > 0
+    assert same_rows(streamed, traffic.returning_login_detail(spark, sf0001))
