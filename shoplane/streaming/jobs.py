@@ -23,7 +23,7 @@ from shoplane.functions.timefmt import seconds_to_time
 from shoplane.functions.values import MONEY, typed_field, typed_fields
 from shoplane.operators.joins import dictionary_lookup, enrich
 from shoplane.operators.selection import is_login_page, is_search_page, select_changes
-from shoplane.operators.windows import WINDOW_SIZE
+from shoplane.operators.windows import WINDOW_SIZE, window_aggregate
 from shoplane.plans.dims import routed_records, typed_dimension
 from shoplane.plans.sensors import name_rows_of, reading_rows_of
 from shoplane.plans.trade import (LINE_SPEC, ORDER_SPEC, ORDER_WIDE_COLUMNS, ORDER_WIDE_KEY,
@@ -393,6 +393,42 @@ def stream_login_facts(spark: SparkSession, feed: str, out: str, checkpoint: str
             .outputMode("append").start())
 
 
+def stream_cart_user_window(spark: SparkSession, cart_adds: str, store: str, checkpoint: str,
+                            trigger: dict | None = None, delay: str = SEQUENCE_DELAY
+                            ) -> StreamingQuery:
+    """Daily-unique cart users per 10-second window, from the landed cart-add facts
+    (``cart_adds``, as :func:`stream_change_facts` writes them), into the summary store.
+
+    Each user's first cart add of a day (by operate time, else create time, then offset) is
+    found by :mod:`shoplane.streaming.daily` once the watermark has passed it; every micro-batch
+    writes the counts of the firsts it released, per window, as its own partition of
+    ``store/cart_user_window``. A window whose firsts were released over several micro-batches
+    has one partial row per batch; :func:`read_window_store` adds them up. The count of users on
+    their first day ever rides along as ``cart_add_new_uu_ct``.
+    """
+    adds = fact_stream(spark, cart_adds)
+    timed = adds.select("user_id", "change_offset",
+                        F.unix_millis(F.coalesce("operate_time", "create_time")).alias("_ms"))
+    firsts = daily_firsts_stream(timed, "user_id", "_ms", "change_offset", ["change_offset"],
+                                 delay)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = window_aggregate(
+            batch.withColumn("_t", F.timestamp_millis("time")), "_t", [],
+            [F.count(F.lit(1)).alias("cart_add_uu_ct"),
+             F.count_if(F.col("prev_day").isNull()).alias("cart_add_new_uu_ct")])
+        sinks.write_summary(counts, f"{store}/cart_user_window", batch_id)
+
+    return _start(firsts, checkpoint, trigger).foreachBatch(write_batch).start()
+
+
+def read_window_store(spark: SparkSession, path: str, measures: list[str]) -> DataFrame:
+    """Window rows of the summary store with their per-batch partial counts added up."""
+    rows = spark.read.parquet(path)
+    return (rows.groupBy("stt", "edt")
+                .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
+
+
 # ---------------------------------------------------------------- dimensions
 
 def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:

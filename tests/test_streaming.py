@@ -246,3 +246,30 @@ def test_login_facts_stream_equals_batch_after_restart(spark, sf0001):
     streamed = spark.read.parquet(f"{d}/out").where(F.col("uid") != "sentinel-user")
     assert streamed.count() > 0
     assert same_rows(streamed, traffic.returning_login_detail(spark, sf0001))
+
+
+def test_cart_user_window_stream_equals_batch(spark, sf0001):
+    from shoplane.plans import summaries
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    adds = trade.cart_add_detail(spark, sf0001)
+    halves = adds.randomSplit([0.5, 0.5], seed=11)
+
+    def run():
+        S.stream_cart_user_window(spark, f"{d}/adds", f"{d}/store", f"{d}/ckpt",
+                                  delay="30 days").awaitTermination()
+
+    halves[0].withColumn("batch_id", F.lit(0)).write.partitionBy("batch_id").parquet(f"{d}/adds")
+    run()
+    halves[1].withColumn("batch_id", F.lit(1)).write.mode("append").partitionBy("batch_id") \
+        .parquet(f"{d}/adds")
+    # A made-up cart add far in the future closes every real day.
+    adds.limit(1).withColumn("user_id", F.lit(-1).cast("bigint")) \
+        .withColumn("operate_time", F.lit("2100-01-01 00:00:00").cast("timestamp")) \
+        .withColumn("batch_id", F.lit(2)).write.mode("append").partitionBy("batch_id") \
+        .parquet(f"{d}/adds")
+    run()
+    streamed = S.read_window_store(spark, f"{d}/store/cart_user_window",
+                                   ["cart_add_uu_ct"])
+    assert streamed.count() > 0
+    assert same_rows(streamed, summaries.cart_user_window(spark, sf0001))
