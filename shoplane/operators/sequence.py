@@ -39,7 +39,7 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Attach the next row's ``carry`` columns (``prefix`` + name) in ``order`` within ``keys``.
 
     ``bucket`` must be non-decreasing along ``order`` (for example ``floor(ts / width)``).
-    Adds ``<prefix>exists`` (boolean). Rows of one key are sorted only within a bucket, and
+    Adds ``<prefix>exists`` (boolean). A null key is a group of its own. Rows of one key are sorted only within a bucket, and
     the bucket heads table holds one row per (key, bucket).
     """
     keys, order, carry = list(keys), list(order), list(carry)
@@ -57,7 +57,9 @@ def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     heads = heads.select(*part, F.lead("_h").over(wb).alias("_following"))
     following = F.struct(F.col("_following").isNotNull().alias("exists"),
                          *[F.col("_following._c_" + c).alias(c) for c in carry])
-    joined = local.join(heads, part, "left")
+    heads = heads.select(*[F.col(c).alias(f"_h_{c}") for c in part], "_following")
+    on = [local[c].eqNullSafe(heads[f"_h_{c}"]) for c in part]
+    joined = local.join(heads, on, "left")
     filled = F.when(F.col("_next").isNotNull(), F.col("_next")).otherwise(following)
     out = joined.withColumn("_n", filled)
     return out.select(*[c for c in df.columns],
@@ -85,3 +87,33 @@ def last_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     packed = F.struct(*[F.col(c).alias(c) for c in list(order) + cols])
     return (df.groupBy(*keys).agg(F.max(packed).alias("_last"))
               .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in list(order) + cols]))
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  carry: Sequence[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
+    """Attach the previous row's ``carry`` columns in ``order`` within ``keys``: the mirror of
+    :func:`with_next`, with the same bound on what one task sorts. ``order`` columns must be
+    numeric (they are negated to walk backwards) and ``bucket`` non-decreasing along them."""
+    keys, order, carry = list(keys), list(order), list(carry)
+    flipped = df.select("*", *[(-F.col(c)).alias(f"_neg_{c}") for c in order],
+                        *[F.col(c).alias(f"_carry_{c}") for c in carry])
+    out = with_next(flipped, keys, [f"_neg_{c}" for c in order],
+                    [f"_carry_{c}" for c in carry], -bucket, prefix="_p_")
+    return out.select(*df.columns, F.col("_p_exists").alias(prefix + "exists"),
+                      *[F.col(f"_p__carry_{c}").alias(prefix + c) for c in carry])
+
+
+def dedup_with_expiry(df: DataFrame, keys: Sequence[str], time: str, tiebreak: str,
+                      ttl: int) -> DataFrame:
+    """Rows that pass a key filter whose memory expires ``ttl`` after the key was last seen:
+    a row passes when its key has no earlier row, or its previous row (by ``time``, then
+    ``tiebreak``) is ``ttl`` or more before it. ``time`` and ``ttl`` share one integer unit.
+
+    The previous row is found inside (key, ``ttl`` bucket) partitions with :func:`with_previous`,
+    so a hot key is spread over its whole time range.
+    """
+    width = F.lit(max(int(ttl), 1))
+    prev = with_previous(df, keys, [time, tiebreak], [time],
+                         bucket=F.floor(F.col(time) / width))
+    passes = ~F.col("prev_exists") | (F.col(time) - F.col(f"prev_{time}") >= F.lit(int(ttl)))
+    return prev.where(passes).select(*df.columns)

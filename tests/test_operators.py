@@ -179,3 +179,29 @@ def test_bounces_and_new_visitor_repair(spark):
     assert uv == [("m1", 0), ("m1", 4), ("m2", 5)]
     from shoplane.sources.logs import dirty_log_lines
     assert sorted(r.log_offset for r in dirty_log_lines(raw).collect()) == [8, 9, 10, 11]
+
+
+def test_dedup_with_expiry_matches_brute_force(spark):
+    from shoplane.operators.sequence import dedup_with_expiry, with_previous
+
+    rng = random.Random(17)
+    rows = []
+    for off in range(600):
+        key = rng.choice(["hot"] * 6 + ["a", "b", None])
+        rows.append((key, rng.randrange(0, 5_000), off))
+    df = spark.createDataFrame(rows, "k string, ts long, off long")
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[0], []).append(r)
+    expected_prev, expected_pass = {}, set()
+    for items in by_key.values():
+        items.sort(key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(items):
+            prev = items[i - 1] if i else None
+            expected_prev[r[2]] = (prev is not None, prev[1] if prev else None)
+            if prev is None or r[1] - prev[1] >= 50:
+                expected_pass.add(r[2])
+    got = with_previous(df, ["k"], ["ts", "off"], ["ts"], bucket=F.floor(F.col("ts") / 100))
+    assert {r.off: (r.prev_exists, r.prev_ts) for r in got.collect()} == expected_prev
+    kept = {r.off for r in dedup_with_expiry(df, ["k"], "ts", "off", 50).collect()}
+    assert kept == expected_pass

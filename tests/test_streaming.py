@@ -273,3 +273,35 @@ def test_cart_user_window_stream_equals_batch(spark, sf0001):
                                    ["cart_add_uu_ct"])
     assert streamed.count() > 0
     assert same_rows(streamed, summaries.cart_user_window(spark, sf0001))
+
+
+def test_dedup_with_expiry_stream(spark):
+    from shoplane.streaming.expiry import dedup_with_expiry_stream
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up keyed rows: (key, time in ms after 2026-03-02 00:00 +08:00, offset).
+    t0 = 1772380800000
+    first = [("a", t0, 1), ("a", t0 + 3000, 2), ("a", t0 + 6000, 3), ("b", t0 + 1000, 4)]
+    second = [("a", t0 + 12000, 5), ("a", t0 + 14000, 6), ("b", t0 + 1500, 7)]
+    schema = "k string, t long, off long"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{d}/in")
+
+    def run(refresh):
+        stream = spark.readStream.schema(schema).parquet(f"{d}/in")
+        out = dedup_with_expiry_stream(stream, ["k"], "t", "off", 5000, refresh, "1 hour")
+        q = (out.writeStream.format("parquet").option("path", f"{d}/out_{refresh}")
+             .option("checkpointLocation", f"{d}/ck_{refresh}").trigger(availableNow=True)
+             .start())
+        q.awaitTermination()
+
+    for refresh in ["write", "access"]:
+        run(refresh)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{d}/in")
+    for refresh in ["write", "access"]:
+        run(refresh)
+    kept = {r: sorted(x.off for x in spark.read.parquet(f"{d}/out_{r}").collect())
+            for r in ["write", "access"]}
+    # write: a at 0 passes, 3000 blocked, 6000 passes (>= 0 + 5000), 12000 passes, 14000 not.
+    assert kept["write"] == [1, 3, 4, 5]
+    # access: 3000 renews to 8000, 6000 blocked and renews to 11000; 12000 passes.
+    assert kept["access"] == [1, 4, 5]
