@@ -27,6 +27,7 @@ from shoplane.plans import traffic as traffic_jobs
 from shoplane.plans.trade import ShopChanges
 from shoplane.plans.traffic import TrafficLog
 from shoplane.sources import changes
+from shoplane.sources.config import routing_rules
 from shoplane.sources.tables import (BEHAVIOUR_LOG, BOOTSTRAP_FEED, CHANGE_FEED,
                                      CODE_DICTIONARY, MATERIAL_TAGS, ROUTING_CONFIG,
                                      SENSOR_NAMES, SENSOR_READINGS, read_table, table_path)
@@ -124,26 +125,34 @@ class WarehouseBuild:
     def run(self) -> DataFrame:
         spark, root = self.spark, self.root
         log = TrafficLog(read_table(spark, root, BEHAVIOUR_LOG))
-        d = dim_jobs.dimensions(spark, root)
+        config = read_table(spark, root, ROUTING_CONFIG)
         landed = self.layer([
             ("changes_typed",
              lambda: changes.change_records(read_table(spark, root, CHANGE_FEED)),
              ["table_name"]),
+            ("bootstrap_typed",
+             lambda: changes.change_records(read_table(spark, root, BOOTSTRAP_FEED)),
+             ["table_name"]),
             ("dirty_change_lines",
              lambda: changes.dirty_change_lines(read_table(spark, root, CHANGE_FEED)), None),
             ("events_repaired", lambda: log.repaired, None),
             ("dirty_log_lines", lambda: traffic_jobs.dirty_log_lines(spark, root), None),
-            ("routing_rules_current", lambda: d.rules, None),
-            ("sync_dimensions", lambda: d.current, ["sink_table"]),
+            ("routing_rules_current", lambda: routing_rules(config), None),
         ])
 
         t = TrafficLog(repaired=landed["events_repaired"])
         c = ShopChanges(None, read_table(spark, root, CODE_DICTIONARY),
                         typed=landed["changes_typed"])
-        d = dim_jobs.Dimensions(None, None, None, current=landed["sync_dimensions"])
+        # The two feeds never share a line, so their landed records together are the
+        # de-duplicated records of both; dimensions fold them without parsing a feed again.
+        records = (landed["changes_typed"].withColumn("from_bootstrap", F.lit(False))
+                   .unionByName(landed["bootstrap_typed"]
+                                .withColumn("from_bootstrap", F.lit(True))))
+        d = dim_jobs.Dimensions(None, None, config, records=records)
 
         self.layer([
             # Dimensions.
+            ("sync_dimensions", lambda: d.current, ["sink_table"]),
             ("dimension_sku_current", lambda: d.skus, None),
             ("dimension_user_current", lambda: d.users, None),
             ("sku_hierarchy", lambda: d.hierarchy, None),
