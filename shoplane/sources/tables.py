@@ -27,3 +27,11 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed feed or reference table."""
     return spark.read.parquet(table_path(root, name))
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict,
+                    columns: list[str] | None = None) -> DataFrame:
+    """Read a dictionary or dimension table from a database over JDBC; ``columns`` renames the
+    columns in order (for sources whose column names differ from the warehouse's)."""
+    df = spark.read.jdbc(url, table, properties=dict(properties))
+    return df.toDF(*columns) if columns else df
