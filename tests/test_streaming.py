@@ -305,3 +305,30 @@ def test_dedup_with_expiry_stream(spark):
     assert kept["write"] == [1, 3, 4, 5]
     # access: 3000 renews to 8000, 6000 blocked and renews to 11000; 12000 passes.
     assert kept["access"] == [1, 4, 5]
+
+
+def test_keep_latest_stream(spark):
+    from shoplane.streaming.latest import keep_latest_stream
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t0 = 1772380800000
+    # Made-up versions of order lines: (line, version, offset, time in ms, value).
+    first = [(1, 10, 1, t0, "a"), (1, 30, 2, t0 + 1000, "b"), (2, None, 3, t0 + 500, "c")]
+    second = [(1, 20, 4, t0 + 2000, "d"), (2, 5, 5, t0 + 2500, "e"), (1, 30, 6, t0 + 3000, "f"),
+              (3, 1, 7, t0 + 9_000_000, "sentinel")]
+    schema = "line long, version long, off long, t long, v string"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{d}/in")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(f"{d}/in")
+        out = keep_latest_stream(stream, ["line"], ["version", "off"], "t", 5000, "1 second")
+        (out.writeStream.format("parquet").option("path", f"{d}/out")
+            .option("checkpointLocation", f"{d}/ck").trigger(availableNow=True).start()
+            .awaitTermination())
+
+    run()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{d}/in")
+    run()
+    got = {r.line: r.v for r in spark.read.parquet(f"{d}/out").collect()}
+    # Line 1: version 30 twice, the later arrival (offset 6) wins; line 2: 5 beats null.
+    assert got == {1: "f", 2: "e"}
