@@ -307,16 +307,23 @@ SEGMENT = ["vc", "ch", "ar", "is_new"]
 SEGMENT_MEASURES = ["uv_ct", "sv_ct", "pv_ct", "dur_sum", "uj_ct"]
 
 
+def segment_measure_rows(pages: DataFrame, visitors: DataFrame, bounces: DataFrame,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
+    """Page, unique-visitor and bounce facts as one set of measure rows per segment, so that
+    one aggregation sums them (``keep`` columns ride along)."""
+    page_rows = pages.select(*SEGMENT, "ts", *keep,
+                             F.lit(1).cast("bigint").alias("pv_ct"),
+                             is_entry_page().cast("bigint").alias("sv_ct"),
+                             F.coalesce(F.col("during_time"), F.lit(0)).cast("bigint")
+                              .alias("dur_sum"))
+    uv = visitors.select(*SEGMENT, "ts", *keep, F.lit(1).cast("bigint").alias("uv_ct"))
+    uj = bounces.select(*SEGMENT, "ts", *keep, F.lit(1).cast("bigint").alias("uj_ct"))
+    return union_measures([page_rows, uv, uj], SEGMENT_MEASURES)
+
+
 def segment_facts(t: TrafficLog) -> DataFrame:
     """Pages, unique visitors and bounces as one stream of measure rows per segment."""
-    pages = t.pages.select(*SEGMENT, "ts",
-                           F.lit(1).cast("bigint").alias("pv_ct"),
-                           is_entry_page().cast("bigint").alias("sv_ct"),
-                           F.coalesce(F.col("during_time"), F.lit(0)).cast("bigint")
-                            .alias("dur_sum"))
-    uv = t.unique_visitors.select(*SEGMENT, "ts", F.lit(1).cast("bigint").alias("uv_ct"))
-    uj = t.bounces.select(*SEGMENT, "ts", F.lit(1).cast("bigint").alias("uj_ct"))
-    return union_measures([pages, uv, uj], SEGMENT_MEASURES)
+    return segment_measure_rows(t.pages, t.unique_visitors, t.bounces)
 
 
 def traffic_segment_window_of(t: TrafficLog) -> DataFrame:

@@ -30,7 +30,8 @@ from shoplane.plans.trade import (LINE_SPEC, ORDER_SPEC, ORDER_WIDE_COLUMNS, ORD
                                   ORDER_WIDE_SCHEMA, PAID_LINE_SCHEMA, PAYMENT_JOIN_SECONDS,
                                   PAYMENT_ORDER, ShopChanges, cancelled_lines_of,
                                   paid_line_columns, placed_lines_of, successful_payments)
-from shoplane.plans.traffic import PAGE_COLUMNS, RETURNING_GAP_DAYS, TrafficLog
+from shoplane.plans.traffic import (PAGE_COLUMNS, RETURNING_GAP_DAYS, SEGMENT, SEGMENT_MEASURES,
+                                    TrafficLog, segment_measure_rows)
 from shoplane.sources import changes, logs, sinks
 from shoplane.sources.config import routing_rules
 from shoplane.sources.dictionary import code_names
@@ -429,6 +430,31 @@ def read_window_store(spark: SparkSession, path: str, measures: list[str]) -> Da
                 .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
 
 
+def stream_traffic_segment_window(spark: SparkSession, facts: str, store: str,
+                                  checkpoint: str, trigger: dict | None = None,
+                                  delay: str = SEQUENCE_DELAY) -> StreamingQuery:
+    """Visitors, sessions, page views, time on page and bounces per segment and 10-second
+    window, from the page, visitor and bounce facts that :func:`stream_traffic_split` lands
+    under ``facts``, appended to the summary store once the watermark closes each window.
+
+    Each fact stream is watermarked on its own event time before the union, so the slowest
+    one (bounces are decided last) holds the windows open; a replayed fact file is dropped by
+    its offset.
+    """
+    def facts_of(name: str) -> DataFrame:
+        return (fact_stream(spark, f"{facts}/{name}")
+                .withColumn("_t", F.timestamp_millis("ts"))
+                .withWatermark("_t", delay)
+                .dropDuplicatesWithinWatermark(["log_offset"]))
+
+    rows = segment_measure_rows(facts_of("split_traffic_log"), facts_of("unique_visitor_detail"),
+                                facts_of("bounce_detail"), keep=("_t",))
+    windows = window_aggregate(rows, "_t", SEGMENT,
+                               [F.sum(m).alias(m) for m in SEGMENT_MEASURES])
+    return (_start(windows, checkpoint, trigger).format("parquet")
+            .option("path", f"{store}/traffic_segment_window").outputMode("append").start())
+
+
 # ---------------------------------------------------------------- dimensions
 
 def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:

@@ -332,3 +332,30 @@ def test_keep_latest_stream(spark):
     got = {r.line: r.v for r in spark.read.parquet(f"{d}/out").collect()}
     # Line 1: version 30 twice, the later arrival (offset 6) wins; line 2: 5 beats null.
     assert got == {1: "f", 2: "e"}
+
+
+def test_traffic_segment_window_stream_equals_batch(spark, sf0001):
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = traffic.TrafficLog(spark.read.parquet(f"{sf0001}/app_log.parquet"))
+    facts = {"split_traffic_log": t.pages, "unique_visitor_detail": t.unique_visitors,
+             "bounce_detail": t.bounces}
+    for name, df in facts.items():
+        for i, half in enumerate(df.randomSplit([0.5, 0.5], seed=2)):
+            half.withColumn("batch_id", F.lit(i)).write.mode("append") \
+                .partitionBy("batch_id").parquet(f"{d}/facts/{name}")
+
+    def run():
+        S.stream_traffic_segment_window(spark, f"{d}/facts", f"{d}/store", f"{d}/ckpt",
+                                        delay="30 days").awaitTermination()
+
+    run()
+    # One made-up row per fact far in the future closes every real window.
+    for name, df in facts.items():
+        df.limit(1).withColumn("ts", F.lit(4102444800000)) \
+            .withColumn("log_offset", F.lit(-1).cast("bigint")) \
+            .withColumn("batch_id", F.lit(2)).write.mode("append") \
+            .partitionBy("batch_id").parquet(f"{d}/facts/{name}")
+    run()
+    streamed = spark.read.parquet(f"{d}/store/traffic_segment_window")
+    assert streamed.count() > 0
+    assert same_rows(streamed, traffic.traffic_segment_window(spark, sf0001))
