@@ -121,6 +121,7 @@ def test_space_words_follow_split_semantics(spark):
 
 
 def test_json_tags_keep_records_without_tags(spark):
+    # Made-up tag arrays for the test, including broken and empty ones.
     rows = [(1, '[{"contentTagName":"a","contentTagId":"t1"},{"contentTagName":"b"}]'),
             (2, None), (3, "[]"), (4, '[{"contentTagName":"x"'),
             (5, '[{"contentTagName":"c","contentTagId":44,"weight":0.5}]'),
@@ -134,6 +135,7 @@ def test_json_tags_keep_records_without_tags(spark):
 
 
 def test_delimited_sensor_lines(spark):
+    # Made-up sensor lines for the test, including malformed ones.
     lines = [(0, " 2005, 25.4, 1772384606 "), (1, "2001,abc,32.2,1772424210"), (2, ""),
              (3, "2010,30.9"), (4, "1001,x1,17"), (5, "1001,.5,17"), (6, ",1.0,5"),
              (7, None)]
