@@ -1,10 +1,11 @@
 """The whole warehouse as one restartable chain: raw topics -> landed typed feeds ->
 dimension, fact and summary tables.
 
-Steps run in dependency order. The expensive parses (the change topic into typed records and
-dimension rows, the behaviour log into repaired events) are landed once as Parquet tables; that
-cuts the lineage, and every later table reads the landed copy (the typed changes are partitioned
-by source table, so each fact job reads only its tables), concurrently with its siblings. Each step writes its table and then a
+Steps run in dependency order. The expensive parses (the change topic and the initial load into
+typed records, the behaviour log into repaired events) are landed once as Parquet tables; that
+cuts the lineage, and every later table reads the landed copies (the typed changes are
+partitioned by source table, so each fact job reads only its tables), concurrently with its
+siblings. Each step writes its table and then a
 completion marker; a restarted build skips the steps whose marker exists, so a lost executor
 or a killed driver costs at most the step in flight. Outputs live under the cluster's shared
 checkpoint folder (``spark.checkpoint.dir``), or the session warehouse folder when no
@@ -84,11 +85,13 @@ Step = tuple[str, Callable[[], DataFrame], list[str] | None]
 class WarehouseBuild:
     """One build of every table from the feeds under ``root`` into ``out``.
 
-    The build has two layers. The first parses the raw topics once: typed changes, repaired
-    events, the quarantines, the routing rules and the dimension tables. Every table of the
-    second layer reads only those landed tables, so its steps are independent and run as
-    concurrent Spark jobs (``parallel`` at a time), which keeps the cluster busy while a
-    small step is being scheduled.
+    The build has three layers. The first parses the raw topics once: typed changes and initial
+    load, repaired events, the quarantines and the routing rules. The second folds the landed
+    records into the dimension rows and builds every fact and summary that needs no dimension;
+    the third builds the tables that look dimensions up, from the landed dimension rows. Steps
+    of one layer read only landed tables, so they are independent and run as concurrent Spark
+    jobs (``parallel`` at a time), which keeps the cluster busy while a small step is being
+    scheduled.
     """
 
     def __init__(self, spark: SparkSession, root: str, out: str, parallel: int = 4):
@@ -151,11 +154,7 @@ class WarehouseBuild:
         d = dim_jobs.Dimensions(None, None, config, records=records)
 
         self.layer([
-            # Dimensions.
             ("sync_dimensions", lambda: d.current, ["sink_table"]),
-            ("dimension_sku_current", lambda: d.skus, None),
-            ("dimension_user_current", lambda: d.users, None),
-            ("sku_hierarchy", lambda: d.hierarchy, None),
             # Behaviour facts and summaries.
             ("split_traffic_log", lambda: t.pages, None),
             ("start_log_detail", lambda: t.starts, None),
@@ -190,19 +189,28 @@ class WarehouseBuild:
             ("cart_user_window", lambda: summaries.cart_user_window_of(c), None),
             ("payment_window", lambda: summaries.payment_window_of(c), None),
             ("order_window", lambda: summaries.order_window_of(c), None),
+            ("registration_window", lambda: summaries.registration_window_of(c), None),
+            ("user_daily_trade", lambda: rollups.user_daily_trade_of(c), None),
+            ("sku_daily_interactions", lambda: rollups.sku_daily_interactions_of(t, c), None),
+            # Side feeds.
+            ("material_tag_rows", lambda: materials.material_tag_rows(spark, root), None),
+            ("sensor_left_join", lambda: sensors.sensor_left_join(spark, root), None),
+        ])
+
+        # Tables that look dimensions up read the landed dimension rows.
+        d = dim_jobs.Dimensions(None, None, None, current=self.spark.read.parquet(
+            self.path("sync_dimensions")))
+        self.layer([
+            ("dimension_sku_current", lambda: d.skus, None),
+            ("dimension_user_current", lambda: d.users, None),
+            ("sku_hierarchy", lambda: d.hierarchy, None),
             ("province_order_window", lambda: summaries.province_order_window_of(c, d), None),
             ("province_order_daily", lambda: summaries.province_order_daily_of(c, d), ["day"]),
             ("user_spu_order_window", lambda: summaries.user_spu_order_window_of(c, d), None),
             ("user_category_refund_window",
              lambda: summaries.user_category_refund_window_of(c, d), None),
-            ("registration_window", lambda: summaries.registration_window_of(c), None),
-            ("user_daily_trade", lambda: rollups.user_daily_trade_of(c), None),
-            ("sku_daily_interactions", lambda: rollups.sku_daily_interactions_of(t, c), None),
             ("order_line_enriched", lambda: rollups.order_line_enriched_of(c, d)
              .withColumn("create_date", day_of_time("create_time")), ["create_date"]),
-            # Side feeds.
-            ("material_tag_rows", lambda: materials.material_tag_rows(spark, root), None),
-            ("sensor_left_join", lambda: sensors.sensor_left_join(spark, root), None),
         ])
         return self.summary()
 
