@@ -6,8 +6,14 @@ stop); ``checkpoint`` is the query's checkpoint folder, below the cluster's shar
 root. Restarting a function with the same checkpoint resumes from the saved offsets.
 
 Repeated feed lines are dropped with ``dropDuplicatesWithinWatermark`` (state is kept for the
-``horizon``); events later than the watermark delay are dropped from window summaries, as in
-any event-time stream. The batch jobs in :mod:`shoplane.plans` are the exact, whole-history form.
+``horizon``), recognised by their position in an event-time order (the per-device sequence), or
+made harmless by keyed upsert logs; events later than the watermark delay are dropped, as in
+any event-time stream. The batch jobs in :mod:`shoplane.plans` are the exact, whole-history
+form, and the streaming forms equal them for every row within the delay.
+
+Chains: raw feeds -> typed changes, change facts, order-wide rows, placed and cancelled lines,
+traffic facts (pages, starts, displays, actions, errors, visitors, bounces), daily first logins;
+landed facts -> paid lines, window summaries in the summary store.
 """
 
 from __future__ import annotations
