@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplane.llm.languages import learn_profiles
+from shoplane.llm.samples import fold
 from shoplane.llm.substrings import remove_repeats
+from shoplane.llm.token_counts import token_count
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -19,3 +24,20 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return made.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"),
                        "repeats")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is over a context of 4096."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return (documents(spark, root)
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+                    .alias("n_bytes"), token_count(F.col("text"), model_file).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > 4096))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, root)
+    profiles = learn_profiles(docs.where(fold("doc_id") != 0))
+    return profiles.predict(docs).select("doc_id", (fold("doc_id") == 0).alias("held_out"),
+                                         "lang_pred", "score")
