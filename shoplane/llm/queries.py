@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplane.llm.decontamination import find_items
 from shoplane.llm.languages import learn_profiles
+from shoplane.llm.mixing import mix
 from shoplane.llm.samples import fold
+from shoplane.llm.site_lines import drop_boilerplate_lines
 from shoplane.llm.substrings import remove_repeats
 from shoplane.llm.token_counts import token_count
+from shoplane.llm.toxicity import learn_toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -41,3 +45,39 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     profiles = learn_profiles(docs.where(fold("doc_id") != 0))
     return profiles.predict(docs).select("doc_id", (fold("doc_id") == 0).alias("held_out"),
                                          "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, root)
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = learn_toxicity(docs.join(labels.where(fold("doc_id") != 0), "doc_id"))
+    return model.score(docs).select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score",
+                                    (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that stand on over 0.5 % of its source's documents."""
+    return drop_boilerplate_lines(documents(spark, root), "source").select(
+        "doc_id", "source", "lines_dropped", "text")
+
+
+def leaked_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the share of it that they hold."""
+    return find_items(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+# The tree of a mixed corpus: long and short documents, then languages, then sources.
+def corpus_levels() -> dict[str, Column]:
+    return {"domain": F.when(F.length("text") >= 4000, "long").otherwise("short"),
+            "lang": F.col("lang"), "source": F.col("source")}
+
+
+CORPUS_WEIGHTS = {"domain": {"long": 2.0, "short": 1.0},
+                  "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0}}
+
+
+def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that make up half the corpus in words, mixed to the weights of its tree."""
+    return mix(documents(spark, root), corpus_levels(), CORPUS_WEIGHTS).select(
+        "doc_id", "lang", "source", "epoch")

@@ -60,13 +60,13 @@ def span_codes(sums: np.ndarray, start: np.ndarray, end: np.ndarray, base: int)
 
 
 class Words:
-    """The words of several texts, in order: ``text`` (index of a word's text), ``start`` and
+    """The words of several texts, parted by the bytes in ``is_gap``, in order: ``text`` (index of a word's text), ``start`` and
     ``end`` (byte offsets in ``data``), ``first`` (index of each text's first word, and at the
     end the number of words)."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray = IS_SPACE):
         self.data = data
-        inside = ~IS_SPACE[data]
+        inside = ~is_gap[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         after_gap = np.ones(len(data), bool)
