@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplane.llm.samples import balanced_sample
@@ -83,33 +84,35 @@ class Profiles:
     languages: list[str]
     prototypes: np.ndarray
 
-    def predict(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
-                ) -> DataFrame:
-        """Per row: the id, ``lang_pred`` and ``score``, the cosine (0 where it is negative).
-        A text without letters and a null text are ``und`` with score 0."""
-        if not self.languages:
-            return docs.select(id_col, F.lit(UNKNOWN).alias("lang_pred"),
-                               F.lit(0.0).alias("score"))
+    def language(self, text: Column) -> Column:
+        """A struct of ``lang_pred`` and ``score``, the cosine (0 where it is negative). A text
+        without letters and a null text are ``und`` with score 0."""
         languages = np.array([*self.languages, UNKNOWN], object)
+        if not self.languages:
+            return F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
         scale = np.linalg.norm(self.prototypes, axis=1)
         prototypes = self.prototypes / np.maximum(scale, 1e-9)[:, None]
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for lo, hi, data, offsets in text_slices(batch.column(1)):
-                    vectors, found = text_vectors(data, offsets)
-                    scale = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-                    cosine = vectors @ prototypes.T / scale[:, None]
-                    best = np.where(found > 0, cosine.argmax(axis=1), len(languages) - 1)
-                    score = np.where(found > 0, cosine.max(axis=1).clip(0, 1), 0)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(lo, hi - lo), pa.array(languages[best], pa.string()),
-                         pa.array(score.astype(float))], names=["_id", "lang_pred", "score"])
-
-        ids = dict(docs.dtypes)[id_col]
-        made = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(
-            run, f"_id {ids}, lang_pred string, score double")
-        return made.withColumnRenamed("_id", id_col)
+        @F.pandas_udf("lang_pred string, score double")
+        def compare(texts: pd.Series) -> pd.DataFrame:
+            best, score = [], []
+            for _, _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
+                vectors, found = text_vectors(data, offsets)
+                scale = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+                cosine = vectors @ prototypes.T / scale[:, None]
+                best.append(np.where(found > 0, cosine.argmax(axis=1), len(languages) - 1))
+                score.append(np.where(found > 0, cosine.max(axis=1).clip(0, 1), 0))
+            return pd.DataFrame({
+                "lang_pred": languages[np.concatenate([*best, np.zeros(0, int)])],
+                "score": np.concatenate([*score, np.zeros(0)]).astype(float)})
+
+        return compare(F.coalesce(text, F.lit("")))
+
+    def predict(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+                ) -> DataFrame:
+        """Per row: the id, ``lang_pred`` and ``score``, as :meth:`language` gives them."""
+        return docs.select(id_col, self.language(F.col(text_col)).alias("_made")).select(
+            id_col, "_made.lang_pred", "_made.score")
 
 
 def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from shoplane.llm.decontamination import find_items
 from shoplane.llm.languages import learn_profiles
 from shoplane.llm.mixing import mix
+from shoplane.llm.near_duplicates import near_duplicates
+from shoplane.llm.personal_data import KINDS, personal_data
+from shoplane.llm.quality_rules import learn_rules, text_statistics
 from shoplane.llm.samples import fold
 from shoplane.llm.site_lines import drop_boilerplate_lines
 from shoplane.llm.substrings import remove_repeats
@@ -51,7 +54,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = documents(spark, root)
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(docs.join(labels.where(fold("doc_id") != 0), "doc_id"))
+    model = learn_toxicity(docs, labels.where(fold("doc_id") != 0))
     return model.score(docs).select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score",
                                     (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -81,3 +84,33 @@ def mixed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Documents that make up half the corpus in words, mixed to the weights of its tree."""
     return mix(documents(spark, root), corpus_levels(), CORPUS_WEIGHTS).select(
         "doc_id", "lang", "source", "epoch")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 80 % of their five-word sequences."""
+    return near_duplicates(documents(spark, root))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, and whether fixed and learned rules keep it."""
+    docs = documents(spark, root)
+    rules = learn_rules(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return text_statistics(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & rules.kept()).alias("kept"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the plain spans, and all spans."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"], s["end"])), ",")
+
+    found = documents(spark, root).select("doc_id", personal_data(F.col("text")).alias("all"))
+    plain = F.filter("all", lambda s: s["plain"])
+    return found.withColumn("plain", plain).select(
+        "doc_id", *[F.size(F.filter("plain", lambda s: s["kind"] == k)).cast("long")
+                    .alias(f"n_{k}") for k in KINDS],
+        F.sha2(listed(F.col("plain")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("all")).alias("spans"))

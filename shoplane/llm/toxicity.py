@@ -311,20 +311,22 @@ class ToxicityModel:
         return made.mapInArrow(run, f"_id {ids}, score double").withColumnRenamed("_id", id_col)
 
 
-def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", per_label: int = 1500) -> ToxicityModel:
-    """Train on about ``per_label`` texts of each label (0 or 1; other rows are left out). The
-    sample is richer in toxic texts than the rows it stands for, so their share there moves the
-    scores back."""
-    known = labelled.where(F.col(label_col).isin(0, 1))
-    sample = (balanced_sample(known, id_col, label_col, per_label)
-              .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                      F.col(label_col).cast("int").alias("label")).toArrow())
-    sample = sample.sort_by("id").combine_chunks()
-    if not len(sample):
+def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                   text_col: str = "text", label_col: str = "toxic", per_label: int = 1500
+                   ) -> ToxicityModel:
+    """Train on the texts of about ``per_label`` rows of each label (0 or 1; other rows are left
+    out). The sample is richer in toxic texts than the labels it stands for, so their share there
+    moves the scores back."""
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, label_col)
+    sample = F.broadcast(balanced_sample(known, id_col, label_col, per_label))
+    rows = (docs.select(id_col, text_col).join(sample, id_col)
+            .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                    F.col(label_col).cast("int").alias("label")).toArrow())
+    rows = rows.sort_by("id").combine_chunks()
+    if not len(rows):
         return ToxicityModel(Network.new(np.zeros(BUCKETS), np.zeros(BUCKETS)))
-    label = sample["label"].to_numpy()
-    network = train(sample["text"].combine_chunks(), label)
+    label = rows["label"].to_numpy()
+    network = train(rows["text"].combine_chunks(), label)
     share = known.agg(F.avg(F.col(label_col).cast("double"))).first()[0]
     if 0 < label.mean() < 1:
         network.p["bias"] += np.log(share / (1 - share)) - np.log(label.mean() / (1 - label.mean()))

@@ -35,7 +35,7 @@ def test_held_out_ranking(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     labels = spark.read.parquet(f"{sf01}/labels.parquet").select("doc_id", "toxic")
     known = docs.join(labels, "doc_id")
-    model = T.learn_toxicity(known.where(fold("doc_id") != 0))
+    model = T.learn_toxicity(docs, labels.where(fold("doc_id") != 0))
     rows = (model.score(known.where(fold("doc_id") == 0)).join(labels, "doc_id").collect())
     toxic = np.array([r.toxic for r in rows])
     score = np.array([r.score for r in rows])
@@ -52,8 +52,8 @@ def test_odd_rows(spark):
     odd = [(90, None, 1), (91, "", 0), (92, "...", None), (93, "x" * 100_000, 0), (None, "idiot", 1),
            (94, "idiot " * 30_000, None)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, toxic int")
-    got = {r.doc_id: r.score for r in T.learn_toxicity(docs).score(docs).collect()}
+    got = {r.doc_id: r.score for r in T.learn_toxicity(docs.select("doc_id", "text"), docs).score(docs).collect()}
     assert len(got) == len(rows + odd) and all(0 <= s <= 1 for s in got.values())
     assert got[1] > 0.5 > got[0] and got[94] > 0.5 and max(got[90], got[91], got[92]) < 0.1
     none = docs.where(F.lit(False))
-    assert T.learn_toxicity(none).score(none).count() == 0
+    assert T.learn_toxicity(none, none).score(none).count() == 0
