@@ -41,6 +41,11 @@ def sf0001() -> str:
     return str(data_dir() / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return str(data_dir() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_dir() / "odd")
