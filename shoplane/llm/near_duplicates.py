@@ -187,7 +187,7 @@ def in_blocks(rows: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
     ``bucket`` names the pair, ``part`` the row's block and ``cross`` tells that only pairs of
     different blocks are meant."""
     blocks = F.ceil(F.col("size") / BUCKET).cast("int")
-    return (rows.join(sizes, key).withColumn("part", F.pmod(F.xxhash64("row"), blocks).cast("int"))
+    return (rows.join(sizes.hint("merge"), key).withColumn("part", F.pmod(F.xxhash64("row"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("cross", F.col("part") != F.col("other"))
             .withColumn("bucket", F.when(F.col("size") <= BUCKET, F.col(key)).otherwise(F.xxhash64(
@@ -286,7 +286,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hung = components(links)
     groups = hung.select(F.col("a").alias("row"), F.col("b").alias("group")).unionByName(
         hung.select(F.col("b").alias("row"), F.col("b").alias("group")).distinct())
-    sets = landed(texts.join(groups, "row").dropDuplicates(["row"]).select("row", "text", "group")
+    sets = landed(texts.join(groups.hint("merge"), "row").dropDuplicates(["row"]).select("row", "text", "group")
                   .mapInArrow(spell, "row long, group long, codes binary"), "shingles")
     sizes = sets.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
     exact = landed(in_blocks(sets, "group", sizes).select("bucket", "row", "part", "cross", "codes")
