@@ -71,11 +71,11 @@ def plain_characters() -> dict[int, str]:
         elif (0xFF00 <= code < 0xFF5F or 0x1D400 <= code < 0x1D800) and (
                 form := unicodedata.normalize("NFKC", c)).isascii() and len(form) == 1:
             table[code] = form
-    return table
+    return table | dict.fromkeys(map(ord, NO_WIDTH), "")
 
 
 CHARACTERS = plain_characters()
-DISGUISED = re.compile("[" + "".join(map(chr, CHARACTERS)) + NO_WIDTH + "]")
+DISGUISED = frozenset(map(chr, CHARACTERS))
 
 NUMBER = "(?:" + "|".join(DIGITS) + ")"
 # Each disguise, and what it is written as; spelled digits that follow each other are joined.
@@ -85,18 +85,24 @@ DISGUISES = re.compile(rf"""
   | (?P<at>[ ]?[\[({{<][ ]?at[ ]?[\])}}>][ ]? | [ ]at[ ](?=[a-z0-9-]+[ ]?[\[({{<]?[ ]?dot\b))
   | (?P<dot>[ ]?[\[({{<][ ]?dot[ ]?[\])}}>][ ]? | (?<=[a-z0-9])[ ]dot[ ](?=[a-z0-9]))
 """, re.VERBOSE | re.IGNORECASE)
-HINTS = ("dot", "(at", "[at", "{at", "<at", "( at", "[ at", "{ at", "< at", *DIGITS)
+# Every disguise has one of these; hyphens count as spaces. Three spelled digits or more have one
+# between spaces.
+HINTS = (" dot ", *(f"{mark}{space}{word}" for mark in "([{<" for space in ("", " ")
+                    for word in ("at", "dot")), *(f" {digit} " for digit in DIGITS))
 
 
 def transduce(text: str) -> tuple[str, list[int], list[int]] | None:
     """The text without disguises, with each character's start and end in the source; None if the
     text has none."""
-    changed = DISGUISED.search(text) is not None
+    changed = not text.isascii() and not DISGUISED.isdisjoint(text)
     at = [i for i, c in enumerate(text) if c not in NO_WIDTH] if changed else range(len(text))
-    plain = text.translate(CHARACTERS | dict.fromkeys(map(ord, NO_WIDTH))) if changed else text
-    low = plain.lower()
+    plain = text.translate(CHARACTERS) if changed else text
+    low = plain.lower().replace("-", " ")
+    hinted = any(hint in low for hint in HINTS)
+    if not changed and not hinted:
+        return None
     out, starts, ends, last = [], [], [], 0
-    for m in DISGUISES.finditer(plain) if any(h in low for h in HINTS) else ():
+    for m in DISGUISES.finditer(plain) if hinted else ():
         out += [plain[last:m.start()], {"plus": "+", "at": "@", "dot": "."}.get(m.lastgroup) or
                 DIGITS[m["digit"].lower()]]
         starts += [*at[last:m.start()], at[m.start()]]

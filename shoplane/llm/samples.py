@@ -11,14 +11,17 @@ def fold(id_col: str, folds: int = 5) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
 
 
-def balanced_sample(rows: DataFrame, id_col: str, label_col: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each label, or all where there are fewer. The choice depends on
+def balanced_sample(rows: DataFrame, id_col: str, label_col: str,
+                    per_label: int | dict) -> DataFrame:
+    """About ``per_label`` rows of each label (a number for all, or one for each label), or all
+    where there are fewer. The choice depends on
     the ids alone, so a repeated run gets the same rows. Rows without a label are left out."""
     sizes = {r[label_col]: r["count"] for r in rows.groupBy(label_col).count().collect()
              if r[label_col] is not None}
     if not sizes:
         return rows.where(F.lit(False))
+    wanted = per_label if isinstance(per_label, dict) else dict.fromkeys(sizes, per_label)
     shares = F.create_map(*[F.lit(x) for label, n in sizes.items()
-                            for x in (label, min(1.0, per_label / n))])
+                            for x in (label, min(1.0, wanted[label] / n))])
     at = F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_003)) / 1_000_003
     return rows.where(at < shares[F.col(label_col)])

@@ -82,14 +82,19 @@ class Vocabulary:
         return index[np.where(inside, at + self.first[text][:, None], -1)], text
 
 
-def label_ties(buckets: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """By bucket: the signed root of the likelihood ratio between its share of toxic texts and
-    the overall share, scaled to about -3 to 3."""
+def bucket_counts(buckets: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """By bucket: in how many of the texts it occurs, and in how many toxic ones."""
     pairs = np.unique(buckets * len(toxic) + text)
-    bucket, label = pairs // len(toxic), toxic[pairs % len(toxic)]
-    n = np.bincount(bucket, minlength=BUCKETS)
-    bad = np.bincount(bucket, weights=label, minlength=BUCKETS)
-    share = np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
+    bucket = pairs // len(toxic)
+    return np.stack([np.bincount(bucket, minlength=BUCKETS),
+                     np.bincount(bucket, weights=toxic[pairs % len(toxic)], minlength=BUCKETS)])
+
+
+def label_ties(counts: np.ndarray, share: float) -> np.ndarray:
+    """By bucket: the signed root of the likelihood ratio between its share of toxic texts and
+    the overall ``share``, scaled to about -3 to 3."""
+    n, bad = counts
+    share = np.clip(share, 1e-6, 1 - 1e-6)
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = (np.where(bad > 0, bad * np.log(bad / n / share), 0)
                  + np.where(bad < n, (n - bad) * np.log((1 - bad / n) / (1 - share)), 0))
@@ -212,16 +217,19 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, step: int = 128,
     data, offsets = raw_texts(texts)
     v = Vocabulary(data, offsets)
     toxic = toxic.astype(np.float32)
-    text_of_word = np.repeat(np.arange(len(toxic)), np.diff(v.first))
-    pairs = np.unique(v.index * len(toxic) + text_of_word)
-    word, text = pairs // len(toxic), pairs % len(toxic)
     spelled = np.zeros(len(v.word), np.int64)
     spelled[v.spelled] = v.count
     begin = np.cumsum(spelled) - spelled
-    n = spelled[word]
-    grams = np.repeat(begin[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    net = Network.new(label_ties(v.word[word], text, toxic),
-                      label_ties(v.gram[grams], np.repeat(text, n), toxic))
+    word_counts = gram_counts = np.zeros((2, BUCKETS))
+    for lo in range(0, len(toxic), 50):  # a text's n-grams take far more room than the text
+        first = v.first[lo:lo + 51]
+        text = np.repeat(np.arange(lo, lo + len(first) - 1), np.diff(first))
+        word = v.index[first[0]:first[-1]]
+        n = spelled[word]
+        grams = np.repeat(begin[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        word_counts = word_counts + bucket_counts(v.word[word], text, toxic)
+        gram_counts = gram_counts + bucket_counts(v.gram[grams], np.repeat(text, n), toxic)
+    net = Network.new(*(label_ties(c, toxic.mean()) for c in (word_counts, gram_counts)))
     windows, owner = v.windows()
     if not len(windows):
         return net
@@ -312,13 +320,13 @@ class ToxicityModel:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic", per_label: int = 1500
-                   ) -> ToxicityModel:
-    """Train on the texts of about ``per_label`` rows of each label (0 or 1; other rows are left
-    out). The sample is richer in toxic texts than the labels it stands for, so their share there
+                   text_col: str = "text", label_col: str = "toxic", toxic_texts: int = 600,
+                   clean_texts: int = 1500) -> ToxicityModel:
+    """Train on about ``toxic_texts`` texts with label 1 and ``clean_texts`` with label 0 (other
+    rows are left out), which the driver must have room for. The sample is richer in toxic texts than the labels it stands for, so their share there
     moves the scores back."""
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, label_col)
-    sample = F.broadcast(balanced_sample(known, id_col, label_col, per_label))
+    sample = F.broadcast(balanced_sample(known, id_col, label_col, {1: toxic_texts, 0: clean_texts}))
     rows = (docs.select(id_col, text_col).join(sample, id_col)
             .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                     F.col(label_col).cast("int").alias("label")).toArrow())
