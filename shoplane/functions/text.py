@@ -49,7 +49,7 @@ def space_words(text) -> Column:
     """Split on each single space; trailing empty words are dropped, an empty text is one
     empty word, and a text of spaces only has no words (Java ``String.split`` semantics)."""
     col = F.col(text) if isinstance(text, str) else text
-    stripped = F.regexp_replace(col, r" +$", "")
+    stripped = F.regexp_replace(col, r" +\z", "")
     return (F.when(col.isNull(), F.lit(None))
              .when(col == F.lit(""), F.array(F.lit("")))
              .when(stripped == F.lit(""), F.array().cast("array<string>"))

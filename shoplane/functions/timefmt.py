@@ -24,7 +24,7 @@ def _col(c) -> Column:
 def day_of_millis(ts_ms) -> Column:
     """+08:00 calendar day of an epoch-millisecond column."""
     shifted = _col(ts_ms) + F.lit(SHOP_OFFSET_SECONDS * 1000)
-    return F.date_from_unix_date(F.floor(shifted / F.lit(86_400_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(shifted / F.lit(86_400_000)).try_cast("int"))
 
 
 def day_of_seconds(ts_s) -> Column:

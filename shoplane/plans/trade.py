@@ -199,7 +199,7 @@ class ShopChanges:
                  .select("change_offset", "ts",
                          *typed_fields(F.col("data"), {"id": "id", "user_id": "id", "sku_id": "id",
                                               "cart_price": "money"}),
-                         added.cast("int").alias("sku_num"),
+                         added.try_cast("int").alias("sku_num"),
                          *typed_fields(F.col("data"), {"sku_name": "text", "is_checked": "text",
                                               "create_time": "time", "operate_time": "time",
                                               "is_ordered": "text", "order_time": "time",

@@ -18,7 +18,8 @@ FIELD_KINDS = {
 
 
 def _fields(line: Column) -> Column:
-    return F.transform(F.split(line, ",", -1), lambda f: F.trim(f))
+    return F.transform(F.split(line, ",", -1), 
+                       lambda f: F.regexp_replace(f, r"^\s+|\s+\z", ""))
 
 
 def valid_line(line: Column, kinds: list[str]) -> Column:
