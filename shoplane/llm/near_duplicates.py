@@ -59,8 +59,8 @@ def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def embed(batches: Batches) -> Batches:
-    """(row, text) to the row, two codes of the words in order, and the MinHash tokens. Texts
-    without words are left out."""
+    """(row, text) to the row, two codes of the words in order, the MinHash tokens and a sketch of
+    one byte for each. Texts without words are left out."""
     for batch in batches:
         for lo, hi, data, offsets in text_slices(batch.column(1)):
             words = Words(data, offsets)
@@ -78,7 +78,8 @@ def embed(batches: Batches) -> Batches:
                 pa.array(span_codes(sums, first, last, WORD_BASE).view(np.int64)),
                 pa.array(span_codes(other, first, last, SECOND_BASE).view(np.int64)),
                 pa.array([t.tobytes() for t in tokens], pa.binary()),
-            ], names=["row", "code", "code2", "tokens"])
+                pa.array([t.tobytes() for t in (tokens >> 7).astype(np.uint8)], pa.binary()),
+            ], names=["row", "code", "code2", "tokens", "sketch"])
 
 
 def step(paths: np.ndarray, tokens: np.ndarray, similarity: float
@@ -91,29 +92,27 @@ def step(paths: np.ndarray, tokens: np.ndarray, similarity: float
 
 
 def follow_paths(runs: int, similarity: float) -> Callable[[Batches], Batches]:
-    """(row, tokens) to (path, row, sketch), for every path of every run."""
+    """(row, tokens) to (path, row), for every path of every run."""
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for lo in range(0, len(batch), 4096):
                 part = batch.slice(lo, 4096)
                 tokens = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint32)
                 tokens = tokens.reshape(-1, TOKENS)
-                sketch = pa.array([t.tobytes() for t in (tokens >> 7).astype(np.uint8)])
                 for seed in range(runs):
                     at = np.arange(len(tokens))
                     paths = np.full(len(at), mixed(np.array([seed + 1], np.uint64))[0])
                     for _ in range(STEPS):
                         paths, back = step(paths, tokens[at], similarity)
                         at = at[back]
-                    take = pa.array(at)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(paths.view(np.int64)), part.column(0).take(take),
-                         sketch.take(take)], names=["path", "row", "sketch"])
+                        [pa.array(paths.view(np.int64)), part.column(0).take(pa.array(at))],
+                        names=["path", "row"])
     return run
 
 
 def follow_further(similarity: float) -> Callable[[Batches], Batches]:
-    """(path, row, sketch) one step on; the sketch's bytes serve as tokens."""
+    """(path, row, sketch) to (path, row) one step on; the sketch's bytes serve as tokens."""
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for lo in range(0, len(batch), 8192):
@@ -121,10 +120,9 @@ def follow_further(similarity: float) -> Callable[[Batches], Batches]:
                 sketch = np.frombuffer(b"".join(part.column(2).to_pylist()), np.uint8)
                 paths, at = step(np.asarray(part.column(0)).view(np.uint64),
                                  sketch.reshape(-1, TOKENS), similarity)
-                take = pa.array(at)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(paths.view(np.int64)), part.column(1).take(take),
-                     part.column(2).take(take)], names=["path", "row", "sketch"])
+                    [pa.array(paths.view(np.int64)), part.column(1).take(pa.array(at))],
+                    names=["path", "row"])
     return run
 
 
@@ -256,15 +254,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"))
-    embedded = landed(texts.mapInArrow(embed, "row long, code long, code2 long, tokens binary"),
-                      "tokens")
+    embedded = landed(texts.mapInArrow(embed, "row long, code long, code2 long, tokens binary, "
+                                            "sketch binary"), "tokens")
     copies = embedded.groupBy("code", "code2").agg(F.min("row").alias("node"))
     nodes = landed(embedded.select("row", "code", "code2").distinct()
                    .join(copies, ["code", "code2"]).select("row", "node"), "copies")
     own = nodes.where("row = node").select("row")
 
     follow = follow_paths(runs_for(recall, similarity), similarity)
-    fields = "path long, row long, sketch binary"
+    fields = "path long, row long"
+    # Most paths lead to a single text, so sketches are joined only where texts meet.
+    sketches = embedded.select("row", "sketch").dropDuplicates(["row"]).hint("merge")
     buckets = landed(embedded.select("row", "tokens").dropDuplicates(["row"]).join(own, "row")
                      .mapInArrow(follow, fields), "paths")
     error = (similarity * (1 - similarity) / TOKENS) ** 0.5
@@ -275,12 +275,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        .where("size > 1"), "path-sizes")
         last = turn == MORE_STEPS or not sizes.where(F.col("size") > BUCKET).limit(1).count()
         ready = in_blocks(buckets, "path", sizes if last else sizes.where(F.col("size") <= BUCKET))
-        found = (ready.select("bucket", "row", "sketch").repartition("bucket")
+        found = (ready.select("bucket", "row").join(sketches, "row")
+                 .select("bucket", "row", "sketch").repartition("bucket")
                  .sortWithinPartitions("bucket", "row").mapInArrow(compare, "a long, b long"))
         links = found if links is None else links.unionByName(found)
         if last:
             break
         buckets = landed(buckets.join(sizes.where(F.col("size") > BUCKET).select("path"), "path")
+                         .join(sketches, "row").select("path", "row", "sketch")
                          .mapInArrow(follow_further(similarity), fields), "paths")
 
     hung = components(links)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
+
 from shoplane.llm.components import components
 from shoplane.llm.near_duplicates import near_duplicates
 
@@ -30,12 +32,17 @@ def test_equals_all_pairs(spark):
     assert len(got) == len(rows)
     texts = {i: tuple((t or "").split()) for i, t in rows}
     sets = {w: {w[i:i + 5] for i in range(max(1, len(w) - 4))} for w in texts.values() if w}
-    index = defaultdict(set)
-    for w, s in sets.items():
-        for x in s:
-            index[x].add(w)
-    links = {w: {v for v in set().union(*(index[x] for x in s)) if v != w
-                 and len(s & sets[v]) >= 0.8 * len(s | sets[v])} for w, s in sets.items()}
+    names, owners = list(sets), defaultdict(list)
+    for i, w in enumerate(names):
+        for x in sets[w]:
+            owners[x].append(i)
+    common = np.zeros((len(names), len(names)), np.int64)
+    for own in owners.values():
+        common[np.ix_(own, own)] += 1
+    size = common.diagonal()
+    alike = 10 * common >= 8 * (size[:, None] + size - common)
+    np.fill_diagonal(alike, False)
+    links = {w: {names[j] for j in np.flatnonzero(alike[i])} for i, w in enumerate(names)}
     assert sum(r.n_links for r in got) >= 0.99 * sum(len(links.get(texts[r.doc_id], ())) for r in got)
     assert all(r.n_links <= len(links.get(texts[r.doc_id], ())) for r in got)
     root = {}
