@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplane.sources.logs import first_copies
+from shoplane.sources.logs import first_copies, parse_object
 
 # Declared schema of one change record.
 CHANGE_SCHEMA = (
@@ -29,8 +29,7 @@ BOOTSTRAP_MARKERS = ("bootstrap-start", "bootstrap-complete")
 
 
 def parse_change(value: Column) -> Column:
-    is_object = F.ltrim(value).startswith("{")
-    return F.when(is_object, F.from_json(value, CHANGE_SCHEMA))
+    return parse_object(value, CHANGE_SCHEMA)
 
 
 def is_change(parsed: Column) -> Column:

@@ -33,10 +33,24 @@ EVENT_SCHEMA = (
 )
 
 
+# Only JSON as it is defined counts as an object.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_object(value: Column, schema: str) -> Column:
+    """Parse a text that is one JSON object, with white space around it at most; else null.
+
+    The text is parsed as the only element of an array, because a lone object would be accepted
+    whatever follows it.
+    """
+    made = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>",
+                       STRICT_JSON)
+    return F.when(value.rlike(r"^[ \t\r\n]*\{") & (F.size(made) == 1), F.get(made, F.lit(0)))
+
+
 def parse_event(value: Column) -> Column:
     """Parse a line into the event struct, or null when it is not a JSON object."""
-    is_object = F.ltrim(value).startswith("{")
-    return F.when(is_object, F.from_json(value, EVENT_SCHEMA))
+    return parse_object(value, EVENT_SCHEMA)
 
 
 def is_event(parsed: Column) -> Column:
