@@ -45,7 +45,9 @@ def parse_object(value: Column, schema: str) -> Column:
     """
     made = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{schema}>>",
                        STRICT_JSON)
-    return F.when(value.rlike(r"^[ \t\r\n]*\{") & (F.size(made) == 1), F.get(made, F.lit(0)))
+    # Held in an array of its own, the parse is made once for both uses.
+    only = F.transform(F.array(made), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.when(value.rlike(r"^[ \t\r\n]*\{"), F.get(only, F.lit(0)))
 
 
 def parse_event(value: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from shoplane.functions.text import explode_words
+from shoplane.plans.trade import ShopChanges
 from shoplane.sources.changes import change_records, dirty_change_lines
 from shoplane.sources.logs import dirty_log_lines, events
 
@@ -35,3 +37,21 @@ def test_change_lines(spark):
     assert sorted(map(tuple, got)) == [(i, "t", {"id": "1"}) for i in range(len(good))]
     assert sorted(r.change_offset for r in dirty_change_lines(raw).collect()) == list(
         range(len(good), len(good + bad)))
+
+
+def test_values_out_of_range_stop_no_job(spark):
+    """A clock in nanoseconds and a quantity above the int range leave the other rows alone."""
+    lines = [EVENT, EVENT.replace("1772380800000", "1772380800000000000")]
+    raw = spark.createDataFrame(list(enumerate(lines)), "log_offset long, value string")
+    assert 0 in [r.log_offset for r in events(raw).collect()]
+
+    cart = CHANGE.replace('"t"', '"cart_info"').replace(
+        '"id":1', '"id":1,"source_type":"2401","sku_num":%d')
+    raw = spark.createDataFrame([(0, cart % 2), (1, cart % 2**40)], "change_offset long, value string")
+    names = spark.createDataFrame([("2401", "search")], "dic_code string, dic_name string")
+    assert [(r.change_offset, r.sku_num) for r in ShopChanges(raw, names).cart_adds.collect()] == [(0, 2)]
+
+
+def test_word_before_a_final_line_break(spark):
+    searches = spark.createDataFrame([(1, "abc \n")], "log_offset long, item string")
+    assert explode_words(searches, "item", ["log_offset"]).count() == 2
