@@ -25,6 +25,7 @@ from shoplane.operators.joins import enrich
 from shoplane.sources import changes
 from shoplane.sources.config import routing_rules
 from shoplane.sources.dictionary import bounded_broadcast
+from shoplane.sources.landing import landed
 from shoplane.sources.tables import BOOTSTRAP_FEED, CHANGE_FEED, ROUTING_CONFIG, read_table
 
 # Largest routing config that is broadcast (one rule per source table).
@@ -152,6 +153,11 @@ class Dimensions:
     def current_with_deletes(self) -> DataFrame:
         return fold_dimensions(self.routed, apply_deletes=True)
 
+    def landed(self) -> Dimensions:
+        """The same dimensions with their rows folded once, for jobs that look up several."""
+        return Dimensions(None, None, None,
+                          current=landed(self.current, "dimensions", ("sink_table",)))
+
     def attr_table(self, sink_table: str, spec: dict[str, str]) -> DataFrame:
         return typed_dimension(self.current, sink_table, spec).drop("updated_ts")
 
@@ -193,11 +199,12 @@ class Dimensions:
                         "category1_id", "category1_name")
 
 
-def dimensions(spark: SparkSession, root: str, records: DataFrame | None = None
-               ) -> Dimensions:
-    return Dimensions(read_table(spark, root, BOOTSTRAP_FEED),
-                      read_table(spark, root, CHANGE_FEED),
-                      read_table(spark, root, ROUTING_CONFIG), records=records)
+def dimensions(spark: SparkSession, root: str) -> Dimensions:
+    """Dimensions over the two feeds, parsed and de-duplicated once and landed by table."""
+    records = load_records(read_table(spark, root, BOOTSTRAP_FEED),
+                           read_table(spark, root, CHANGE_FEED))
+    return Dimensions(None, None, read_table(spark, root, ROUTING_CONFIG),
+                      records=landed(records, "records", ("table_name",)))
 
 
 # ---------------------------------------------------------------- jobs
@@ -229,4 +236,4 @@ def dimension_user_current(spark: SparkSession, root: str) -> DataFrame:
 
 def sku_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     """SKU to product family, trademark and categories, pre-joined for lookups."""
-    return dimensions(spark, root).hierarchy
+    return dimensions(spark, root).landed().hierarchy

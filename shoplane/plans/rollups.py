@@ -17,7 +17,7 @@ from shoplane.operators.joins import enrich
 from shoplane.operators.windows import union_measures
 from shoplane.plans.dims import Dimensions
 from shoplane.plans.summaries import shop_and_dimensions
-from shoplane.plans.trade import ShopChanges, shop_changes
+from shoplane.plans.trade import ShopChanges, landed_changes
 from shoplane.plans.traffic import TrafficLog
 from shoplane.sources.tables import BEHAVIOUR_LOG, read_table
 
@@ -170,30 +170,30 @@ def order_line_enriched_of(c: ShopChanges, d: Dimensions) -> DataFrame:
 
 def order_line_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """One row per placed line with its payment, cancellation and refund times and status."""
-    return order_line_lifecycle_of(shop_changes(spark, root))
+    return order_line_lifecycle_of(landed_changes(spark, root))
 
 
 def coupon_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """One row per claimed coupon with claim, order and payment times."""
-    return coupon_lifecycle_of(shop_changes(spark, root))
+    return coupon_lifecycle_of(landed_changes(spark, root))
 
 
 def user_first_order(spark: SparkSession, root: str) -> DataFrame:
     """Each buyer's first order and first payment."""
-    return user_first_order_of(shop_changes(spark, root))
+    return user_first_order_of(landed_changes(spark, root))
 
 
 def user_daily_trade(spark: SparkSession, root: str) -> DataFrame:
     """Per user and day: cart quantity, order lines and amount, paid amount, cancellations
     and refund requests."""
-    return user_daily_trade_of(shop_changes(spark, root))
+    return user_daily_trade_of(landed_changes(spark, root))
 
 
 def sku_daily_interactions(spark: SparkSession, root: str) -> DataFrame:
     """Per product and day: detail views, impressions, cart adds, ordered quantity,
     favourites and reviews."""
     return sku_daily_interactions_of(TrafficLog(read_table(spark, root, BEHAVIOUR_LOG)),
-                                     shop_changes(spark, root))
+                                     landed_changes(spark, root))
 
 
 def order_line_enriched(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,7 @@ from shoplane.operators.selection import quantity_increase, select_changes, stat
 from shoplane.operators.sequence import first_per_group, last_per_group
 from shoplane.sources import changes
 from shoplane.sources.dictionary import code_names
+from shoplane.sources.landing import landed
 from shoplane.sources.tables import CHANGE_FEED, CODE_DICTIONARY, read_table
 
 
@@ -440,10 +441,19 @@ class ShopChanges:
 
 
 def shop_changes(spark: SparkSession, root: str) -> ShopChanges:
+    """Facts for a job that reads one source table."""
     return ShopChanges(read_table(spark, root, CHANGE_FEED),
                        read_table(spark, root, CODE_DICTIONARY))
 
 
+def landed_changes(spark: SparkSession, root: str) -> ShopChanges:
+    """Facts for a job that joins several source tables: the feed is parsed and de-duplicated
+    once and landed by table."""
+    records = changes.shop_records(read_table(spark, root, CHANGE_FEED))
+    return ShopChanges(None, read_table(spark, root, CODE_DICTIONARY),
+                       typed=landed(records, "changes", ("table_name",)))
+
+
 # ---------------------------------------------------------------- jobs
 
 def change_feed_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -463,37 +473,37 @@ def cart_add_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def order_wide_detail(spark: SparkSession, root: str) -> DataFrame:
     """Order lines joined to every insert and update of their order."""
-    return shop_changes(spark, root).order_wide
+    return landed_changes(spark, root).order_wide
 
 
 def order_placed_detail(spark: SparkSession, root: str) -> DataFrame:
     """Placed order lines."""
-    return shop_changes(spark, root).placed
+    return landed_changes(spark, root).placed
 
 
 def order_cancel_detail(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled order lines."""
-    return shop_changes(spark, root).cancelled
+    return landed_changes(spark, root).cancelled
 
 
 def payment_success_detail(spark: SparkSession, root: str) -> DataFrame:
     """Paid order lines, one per line."""
-    return shop_changes(spark, root).paid_lines
+    return landed_changes(spark, root).paid_lines
 
 
 def refund_request_detail(spark: SparkSession, root: str) -> DataFrame:
     """Refund requests joined to the order change that requested the refund."""
-    return shop_changes(spark, root).refund_requests
+    return landed_changes(spark, root).refund_requests
 
 
 def refund_payment_detail(spark: SparkSession, root: str) -> DataFrame:
     """Refund payments joined to the refunded order and the request, without status filters."""
-    return shop_changes(spark, root).refund_payments(strict=False)
+    return landed_changes(spark, root).refund_payments(strict=False)
 
 
 def refund_payment_detail_strict(spark: SparkSession, root: str) -> DataFrame:
     """Successful refund payments of completed refund requests only."""
-    return shop_changes(spark, root).refund_payments(strict=True)
+    return landed_changes(spark, root).refund_payments(strict=True)
 
 
 def coupon_claim_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -533,4 +543,4 @@ def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def order_line_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every order line."""
-    return shop_changes(spark, root).latest_lines
+    return landed_changes(spark, root).latest_lines

@@ -28,6 +28,7 @@ from shoplane.operators.selection import is_entry_page, is_login_page, is_search
 from shoplane.operators.sequence import first_per_group, with_next, with_previous_day
 from shoplane.operators.windows import union_measures, window_aggregate, window_count
 from shoplane.sources import logs
+from shoplane.sources.landing import landed
 from shoplane.sources.tables import BEHAVIOUR_LOG, read_table
 
 COMMON = ["mid", "uid", "ar", "ba", "ch", "is_new", "md", "os", "vc"]
@@ -91,13 +92,19 @@ class TrafficLog:
     def repaired(self) -> DataFrame:
         if self._repaired is not None:
             return self._repaired
-        return repair_new_visitor(self.events)
+        # The repair and the facts built on it read the events several times.
+        return repair_new_visitor(landed(self.events, "events"))
 
     @cached_property
     def pages(self) -> DataFrame:
         """Page output: one row per page event, without err, displays and actions."""
         return self.repaired.where(F.col("has_page")).select(*PAGE_COLUMNS)
 
+    @cached_property
+    def pages_as_sent(self) -> DataFrame:
+        """Page events for jobs that do not need the repaired new-visitor flag."""
+        return self.events.where(F.col("has_page"))
+
     @cached_property
     def page_events(self) -> DataFrame:
         """Page events with their arrays and error flag, for the detail outputs."""
@@ -186,7 +193,7 @@ class TrafficLog:
 
     @cached_property
     def search_pages(self) -> DataFrame:
-        return self.pages.where(is_search_page())
+        return self.pages_as_sent.where(is_search_page())
 
     @cached_property
     def keyword_tokens(self) -> DataFrame:
@@ -198,7 +205,7 @@ class TrafficLog:
     @cached_property
     def daily_logins(self) -> DataFrame:
         """First login page of each user per day, with the previous login day."""
-        logins = (self.pages.where(is_login_page())
+        logins = (self.pages_as_sent.where(is_login_page())
                   .withColumn("day", day_of_millis("ts")))
         first = first_per_group(logins.select("uid", "day", "ts", "log_offset"),
                                 ["uid", "day"], ["ts", "log_offset"])
@@ -352,7 +359,7 @@ KEY_PAGES = ("home", "good_detail")
 
 
 def home_detail_window_of(t: TrafficLog) -> DataFrame:
-    viewed = (t.pages.where(F.col("mid").isNotNull() & F.col("page_id").isin(*KEY_PAGES))
+    viewed = (t.pages_as_sent.where(F.col("mid").isNotNull() & F.col("page_id").isin(*KEY_PAGES))
               .select("mid", "page_id", "ts", "log_offset", day_of_millis("ts").alias("day")))
     first = first_per_group(viewed, ["mid", "page_id", "day"], ["ts", "log_offset"])
     first = first.withColumn("_t", millis_to_time("ts"))

@@ -38,18 +38,3 @@ def build_session(app_name: str = "shoplane", master: str | None = None,
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
-
-    Lineage cuts, streaming checkpoints and intermediate tables live below it, so that a lost
-    executor never takes state with it. The setting is read from the session; it must be set.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return root.rstrip("/")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplane.sources.logs import first_copies, parse_object
+from shoplane.sources.logs import parse_object, with_digest
 
 # Declared schema of one change record.
 CHANGE_SCHEMA = (
@@ -63,9 +63,14 @@ def change_records(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     Columns: ``change_offset``, ``database``, ``table_name``, ``type``, ``ts``, ``xid``,
     ``data``, ``old``, then the ``carry`` columns of the kept copy.
     """
-    first = first_copies(raw, "change_offset", parse_change(F.col("value")), carry)
-    return (first.where(is_change(F.col("p")))
-                 .select("change_offset", *record_columns(F.col("p")), *carry))
+    lines = parse_records(with_digest(raw), ("_digest", *carry))
+    # Copies have equal fields. The table is part of the key, so that a job that reads one table
+    # shuffles only that table's records; fields that nobody reads are dropped.
+    first = lines.groupBy("_digest", "database", "table_name", "type").agg(
+        *[F.min(c).alias(c) for c in ("change_offset", "ts", "xid")],
+        *[F.min_by(c, "change_offset").alias(c) for c in ("data", "old", *carry)])
+    return first.select("change_offset", "database", "table_name", "type", "ts", "xid", "data",
+                        "old", *carry)
 
 
 def parse_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -89,17 +94,3 @@ def shop_records(raw: DataFrame, database: str | None = SHOP_DATABASE) -> DataFr
 def drop_bootstrap_markers(records: DataFrame) -> DataFrame:
     """Remove the start and end markers of an initial load; every other type passes."""
     return records.where(~F.col("type").isin(*BOOTSTRAP_MARKERS))
-
-
-def write_typed_changes(records: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Land typed records partitioned by source table.
-
-    Partitioning by ``table_name`` lets every fact job prune to the one or two tables it
-    reads instead of scanning the whole topic. Overwriting with dynamic partition overwrite
-    makes replaying a whole file of the feed idempotent.
-    """
-    (records.repartition("table_name")
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name")
-            .parquet(path))

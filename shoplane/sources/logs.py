@@ -73,24 +73,8 @@ def line_digest(value: Column) -> Column:
     return F.sha2(value, 256)
 
 
-def first_copies(raw: DataFrame, offset: str, parsed: Column, carry: tuple[str, ...] = ()
-                 ) -> DataFrame:
-    """Each distinct line's parse, at the line's smallest offset: columns ``offset``, ``p``
-    and the ``carry`` columns of that copy.
-
-    Lines are parsed where they are read and grouped by their digest, so the shuffle moves a
-    fixed-size key and the parsed value instead of the raw text, and a line repeated many times
-    is folded map-side before the shuffle. The aggregate keeps the whole parse, so every use of
-    the feed in one plan shares one scan, one parse and one shuffle (the exchanges are equal
-    and Spark reuses them), and filters on parsed fields stay above it, so no line is parsed
-    twice.
-    """
-    lines = raw.where(F.col("value").isNotNull()).select(
-        offset, *carry, line_digest(F.col("value")).alias("_digest"), parsed.alias("p"))
-    first = lines.groupBy("_digest").agg(
-        F.min_by(F.struct(offset, "p", *carry), F.col(offset)).alias("_first"))
-    return first.select(F.col(f"_first.{offset}").alias(offset), F.col("_first.p").alias("p"),
-                        *[F.col(f"_first.{c}").alias(c) for c in carry])
+def with_digest(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("value").isNotNull()).withColumn("_digest", line_digest(F.col("value")))
 
 
 def event_columns(e: Column) -> list[Column]:
@@ -121,9 +105,14 @@ def events(raw: DataFrame) -> DataFrame:
     ``has_page``, ``err_code``, ``err_msg``, ``has_err``, ``ts`` (epoch ms) and ``day``
     (+08:00 calendar day).
     """
-    first = first_copies(raw, "log_offset", parse_event(F.col("value")))
-    return (first.where(is_event(F.col("p")))
-                 .select("log_offset", *event_columns(F.col("p"))))
+    lines = parse_events(with_digest(raw), ("_digest",))
+    kinds = ["has_page", "has_start", "has_err"]
+    columns = [c for c in lines.columns if c not in ("_digest", *kinds)]
+    # Copies have equal fields, so the least value of each is the value. One aggregate for each
+    # field lets Catalyst drop those that nobody reads, and a filter on the kind of event
+    # moves below the shuffle.
+    first = lines.groupBy("_digest", *kinds).agg(*[F.min(c).alias(c) for c in columns])
+    return first.select([c for c in lines.columns if c != "_digest"])
 
 
 def parse_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

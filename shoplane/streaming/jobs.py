@@ -505,15 +505,11 @@ def stream_sync_dimensions(spark: SparkSession, feeds: list[str], config: str, o
         records = changes.change_records(batch.select("change_offset", "value"))
         routed = routed_records(records, rules)
         keyed = routed.where(F.col("id").isNotNull())
-        cells = keyed.select("sink_table", "id", "ts", "change_offset",
-                             F.lit(ROW_CELL).alias("field"), F.col("type").alias("value"))
-        cells = cells.unionByName(
-            keyed.where(F.col("type") == "delete")
-                 .select("sink_table", "id", "ts", "change_offset",
-                         F.lit(DELETE_CELL).alias("field"), F.col("type").alias("value")))
-        cells = cells.unionByName(keyed.select(
+        deleted = F.when(F.col("type") == "delete", F.create_map(F.lit(DELETE_CELL), "type"))
+        cells = keyed.select(
             "sink_table", "id", "ts", "change_offset",
-            F.explode("cells").alias("field", "value")))
+            F.explode(F.map_concat("cells", F.create_map(F.lit(ROW_CELL), "type"), F.coalesce(
+                deleted, F.create_map().cast("map<string,string>")))).alias("field", "value"))
         prev = _latest_snapshot(spark, f"{out}/cells", batch_id)
         if prev:
             cells = cells.unionByName(spark.read.parquet(prev))
