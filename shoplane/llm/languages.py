@@ -22,6 +22,7 @@ from shoplane.llm.samples import balanced_sample
 from shoplane.llm.wordcodes import text_slices
 
 DIMENSIONS = 1024
+SLICE_BYTES = 1_000_000
 SEED = 20
 UNKNOWN = "und"
 
@@ -61,15 +62,17 @@ def text_vectors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     whole = text[:-2] == text[2:]
     gram, text = gram[whole], text[:-2][whole]
     if size**3 <= 2**24:
-        present = np.bincount(gram, minlength=size**3) > 0
-        distinct, gram = np.flatnonzero(present), (np.cumsum(present) - 1)[gram]
+        present = np.zeros(size**3, bool)
+        present[gram] = True
+        distinct, gram = np.flatnonzero(present), np.cumsum(present, dtype=np.int32)[gram] - 1
     else:
         distinct, gram = np.unique(gram, return_inverse=True)
     vectors = np.stack([letter_vector(int(c)) for c in alphabet])
     made = np.zeros((n, DIMENSIONS), np.float32)
     turned = [np.roll(vectors, k, axis=1) for k in (2, 1, 0)]
-    for lo in range(0, len(distinct), 8192):  # bounds the memory for alphabets of many letters
-        own = distinct[lo:lo + 8192]
+    block = max(256, min(4096, 2**21 // n))  # bounds the memory for many trigrams or texts
+    for lo in range(0, len(distinct), block):
+        own = distinct[lo:lo + block]
         grams = turned[0][own // size**2] * turned[1][own // size % size] * turned[2][own % size]
         inside = (gram >= lo) & (gram < lo + len(own))
         counts = np.bincount(text[inside] * len(own) + gram[inside] - lo, minlength=n * len(own))
@@ -96,7 +99,7 @@ class Profiles:
         @F.pandas_udf("lang_pred string, score double")
         def compare(texts: pd.Series) -> pd.DataFrame:
             best, score = [], []
-            for _, _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
+            for _, _, data, offsets in text_slices(pa.array(texts, pa.large_string()), SLICE_BYTES):
                 vectors, found = text_vectors(data, offsets)
                 scale = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
                 cosine = vectors @ prototypes.T / scale[:, None]
@@ -120,7 +123,7 @@ def learn_profiles(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """Bundle a prototype for each language from about ``per_language`` of its texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in text_slices(batch.column(1)):
+            for lo, hi, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
                 vectors, _ = text_vectors(data, offsets)
                 names, own = np.unique(batch.column(0).slice(lo, hi - lo).to_pylist(),
                                        return_inverse=True)
