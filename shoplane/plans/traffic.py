@@ -257,10 +257,13 @@ def new_visitor_repair(spark: SparkSession, root: str) -> DataFrame:
     return r.select("log_offset", "mid", "ts", "day", "is_new_raw", "is_new")
 
 
+def known_first_visits_of(t: TrafficLog) -> DataFrame:
+    return device_first_visit_of(t.events).where(F.col("mid").isNotNull())
+
+
 def device_first_visit(spark: SparkSession, root: str) -> DataFrame:
     """First-visit day of each known device."""
-    first = device_first_visit_of(_log(spark, root).events)
-    return first.where(F.col("mid").isNotNull())
+    return known_first_visits_of(_log(spark, root))
 
 
 def unique_visitor_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -278,15 +281,23 @@ def search_keyword_tokens(spark: SparkSession, root: str) -> DataFrame:
     return _log(spark, root).keyword_tokens
 
 
+def search_word_split_of(t: TrafficLog) -> DataFrame:
+    return explode_words(t.search_pages, "item", ["log_offset"])
+
+
 def search_word_split(spark: SparkSession, root: str) -> DataFrame:
     """Search text split on single spaces, keeping searches without words."""
-    return explode_words(_log(spark, root).search_pages, "item", ["log_offset"])
+    return search_word_split_of(_log(spark, root))
+
+
+def returning_login_detail_of(t: TrafficLog) -> DataFrame:
+    return t.daily_logins.select("log_offset", "uid", "day", "ts", "prev_login_day",
+                                 "is_returning")
 
 
 def returning_login_detail(spark: SparkSession, root: str) -> DataFrame:
     """Each user's first login per day, flagged when returning after 8 or more days."""
-    d = _log(spark, root).daily_logins
-    return d.select("log_offset", "uid", "day", "ts", "prev_login_day", "is_returning")
+    return returning_login_detail_of(_log(spark, root))
 
 
 # ---------------------------------------------------------------- summaries
@@ -303,11 +314,14 @@ def keyword_window(spark: SparkSession, root: str) -> DataFrame:
     return keyword_window_of(_log(spark, root))
 
 
+def keyword_daily_of(t: TrafficLog) -> DataFrame:
+    return (t.keyword_tokens.groupBy(day_of_millis("ts").alias("day"), "keyword")
+             .agg(F.count(F.lit(1)).alias("keyword_count")))
+
+
 def keyword_daily(spark: SparkSession, root: str) -> DataFrame:
     """Search keyword counts per +08:00 day."""
-    tokens = _log(spark, root).keyword_tokens
-    return (tokens.groupBy(day_of_millis("ts").alias("day"), "keyword")
-                  .agg(F.count(F.lit(1)).alias("keyword_count")))
+    return keyword_daily_of(_log(spark, root))
 
 
 SEGMENT = ["vc", "ch", "ar", "is_new"]

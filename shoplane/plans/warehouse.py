@@ -8,8 +8,8 @@ partitioned by source table, so each fact job reads only its tables), concurrent
 siblings. Each step writes its table and then a
 completion marker; a restarted build skips the steps whose marker exists, so a lost executor
 or a killed driver costs at most the step in flight. Outputs live under the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``), or the session warehouse folder when no
-checkpoint folder is set, in a run folder named by a fingerprint of the input files.
+checkpoint folder (``spark.checkpoint.dir``), in a run folder named by a fingerprint of the input
+files and of the library's code, so new inputs and changed jobs are built anew.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from shoplane.plans.trade import ShopChanges
 from shoplane.plans.traffic import TrafficLog
 from shoplane.sources import changes
 from shoplane.sources.config import routing_rules
+from shoplane.sources.landing import shared_folder
 from shoplane.sources.tables import (BEHAVIOUR_LOG, BOOTSTRAP_FEED, CHANGE_FEED,
                                      CODE_DICTIONARY, MATERIAL_TAGS, ROUTING_CONFIG,
                                      SENSOR_NAMES, SENSOR_READINGS, read_table, table_path)
@@ -72,11 +74,15 @@ def input_fingerprint(spark: SparkSession, root: str) -> str:
     return h.hexdigest()[:16]
 
 
-def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+def code_fingerprint(folder=None) -> str:
+    """Hash of the Python modules below ``folder``, by default those of this library."""
+    h = hashlib.sha1()
+    for entry in sorted((folder or files("shoplane")).iterdir(), key=lambda e: e.name):
+        if entry.is_dir():
+            h.update(code_fingerprint(entry).encode())
+        elif entry.name.endswith(".py"):
+            h.update(entry.name.encode() + entry.read_bytes())
+    return h.hexdigest()[:16]
 
 
 Step = tuple[str, Callable[[], DataFrame], list[str] | None]
@@ -85,10 +91,11 @@ Step = tuple[str, Callable[[], DataFrame], list[str] | None]
 class WarehouseBuild:
     """One build of every table from the feeds under ``root`` into ``out``.
 
-    The build has three layers. The first parses the raw topics once: typed changes and initial
-    load, repaired events, the quarantines and the routing rules. The second folds the landed
-    records into the dimension rows and builds every fact and summary that needs no dimension;
-    the third builds the tables that look dimensions up, from the landed dimension rows. Steps
+    The first layer parses the raw topics once: typed changes and initial load, repaired events,
+    the quarantines and the routing rules. The next ones build what many tables need, each from
+    the landed tables before it: the order-wide join, the dimension rows, visitors and bounces;
+    then placed and cancelled lines; then paid lines and refund requests. The last layer builds
+    all other facts and summaries from these. Steps
     of one layer read only landed tables, so they are independent and run as concurrent Spark
     jobs (``parallel`` at a time), which keeps the cluster busy while a small step is being
     scheduled.
@@ -153,16 +160,39 @@ class WarehouseBuild:
                                 .withColumn("from_bootstrap", F.lit(True))))
         d = dim_jobs.Dimensions(None, None, config, records=records)
 
-        self.layer([
+        shared = self.layer([
+            ("order_wide_detail", lambda: c.order_wide, None),
             ("sync_dimensions", lambda: d.current, ["sink_table"]),
+            ("sync_dimensions_apply_deletes", lambda: d.current_with_deletes, ["sink_table"]),
+            ("unique_visitor_detail", lambda: t.unique_visitors, None),
+            ("bounce_detail", lambda: t.bounces, None),
+        ])
+        c.order_wide = shared["order_wide_detail"]
+        t.unique_visitors, t.bounces = shared["unique_visitor_detail"], shared["bounce_detail"]
+        d = dim_jobs.Dimensions(None, None, None, current=shared["sync_dimensions"])
+        shared = self.layer([
+            ("order_placed_detail", lambda: c.placed, None),
+            ("order_cancel_detail", lambda: c.cancelled, None),
+        ])
+        c.placed, c.cancelled = shared["order_placed_detail"], shared["order_cancel_detail"]
+        shared = self.layer([
+            ("payment_success_detail", lambda: c.paid_lines, None),
+            ("refund_request_detail", lambda: c.refund_requests, None),
+        ])
+        c.paid_lines = shared["payment_success_detail"]
+        c.refund_requests = shared["refund_request_detail"]
+
+        self.layer([
             # Behaviour facts and summaries.
+            ("device_first_visit", lambda: traffic_jobs.known_first_visits_of(t), None),
+            ("search_word_split", lambda: traffic_jobs.search_word_split_of(t), None),
+            ("returning_login_detail", lambda: traffic_jobs.returning_login_detail_of(t), None),
+            ("keyword_daily", lambda: traffic_jobs.keyword_daily_of(t), None),
             ("split_traffic_log", lambda: t.pages, None),
             ("start_log_detail", lambda: t.starts, None),
             ("display_log_detail", lambda: t.displays, None),
             ("action_log_detail", lambda: t.actions, None),
             ("error_log_detail", lambda: t.errors, None),
-            ("unique_visitor_detail", lambda: t.unique_visitors, None),
-            ("bounce_detail", lambda: t.bounces, None),
             ("search_keyword_tokens", lambda: t.keyword_tokens, None),
             ("keyword_window", lambda: traffic_jobs.keyword_window_of(t), None),
             ("traffic_segment_window", lambda: traffic_jobs.traffic_segment_window_of(t), None),
@@ -173,12 +203,10 @@ class WarehouseBuild:
             ("device_daily_traffic", lambda: traffic_jobs.device_daily_traffic_of(t), None),
             # Trade facts.
             ("cart_add_detail", lambda: c.cart_adds, None),
-            ("order_wide_detail", lambda: c.order_wide, None),
-            ("order_placed_detail", lambda: c.placed, None),
-            ("order_cancel_detail", lambda: c.cancelled, None),
-            ("payment_success_detail", lambda: c.paid_lines, None),
-            ("refund_request_detail", lambda: c.refund_requests, None),
+            ("order_line_latest", lambda: c.latest_lines, None),
+            ("order_status_transitions", lambda: c.status_transitions, None),
             ("refund_payment_detail", lambda: c.refund_payments(strict=False), None),
+            ("refund_payment_detail_strict", lambda: c.refund_payments(strict=True), None),
             ("coupon_claim_detail", lambda: c.coupon_claims, None),
             ("coupon_order_detail", lambda: c.coupon_orders, None),
             ("coupon_payment_detail", lambda: c.coupon_payments, None),
@@ -190,17 +218,19 @@ class WarehouseBuild:
             ("payment_window", lambda: summaries.payment_window_of(c), None),
             ("order_window", lambda: summaries.order_window_of(c), None),
             ("registration_window", lambda: summaries.registration_window_of(c), None),
+            ("order_line_lifecycle", lambda: rollups.order_line_lifecycle_of(c), None),
+            ("coupon_lifecycle", lambda: rollups.coupon_lifecycle_of(c), None),
+            ("user_first_order", lambda: rollups.user_first_order_of(c), None),
             ("user_daily_trade", lambda: rollups.user_daily_trade_of(c), None),
             ("sku_daily_interactions", lambda: rollups.sku_daily_interactions_of(t, c), None),
             # Side feeds.
             ("material_tag_rows", lambda: materials.material_tag_rows(spark, root), None),
+            ("sensor_reading_rows", lambda: sensors.sensor_reading_rows(spark, root), None),
+            ("sensor_name_rows", lambda: sensors.sensor_name_rows(spark, root), None),
             ("sensor_left_join", lambda: sensors.sensor_left_join(spark, root), None),
-        ])
-
-        # Tables that look dimensions up read the landed dimension rows.
-        d = dim_jobs.Dimensions(None, None, None, current=self.spark.read.parquet(
-            self.path("sync_dimensions")))
-        self.layer([
+            ("sensor_retention_join", lambda: sensors.sensor_retention_join(spark, root), None),
+            ("sensor_upsert_compact", lambda: sensors.sensor_upsert_compact(spark, root), None),
+            # Tables that look dimensions up.
             ("dimension_sku_current", lambda: d.skus, None),
             ("dimension_user_current", lambda: d.users, None),
             ("sku_hierarchy", lambda: d.hierarchy, None),
@@ -230,7 +260,8 @@ class WarehouseBuild:
 def full_warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """Build every table from the feeds under ``root``; returns (table_name, row_count, path).
 
-    Re-running with unchanged inputs resumes: finished steps are skipped.
+    Re-running with unchanged inputs and code resumes: finished steps are skipped.
     """
-    out = f"{output_root(spark)}/warehouse/{input_fingerprint(spark, root)}"
+    build = f"{input_fingerprint(spark, root)}-{code_fingerprint()}"
+    out = f"{shared_folder(spark)}/warehouse/{build}"
     return WarehouseBuild(spark, root, out).run()

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from shoplane.plans import dims, rollups, summaries, trade, traffic
-from shoplane.plans.warehouse import WarehouseBuild
+from shoplane.plans.warehouse import WarehouseBuild, code_fingerprint
 
 
 def same_rows(a, b):
@@ -29,6 +30,9 @@ def test_build_equals_single_jobs_and_resumes(spark, sf0001):
                      trade.payment_success_detail(spark, sf0001))
     assert same_rows(landed("province_order_window"),
                      summaries.province_order_window(spark, sf0001))
+    assert same_rows(landed("order_line_lifecycle"), rollups.order_line_lifecycle(spark, sf0001))
+    assert same_rows(landed("traffic_segment_window"),
+                     traffic.traffic_segment_window(spark, sf0001))
     assert same_rows(landed("user_daily_trade"), rollups.user_daily_trade(spark, sf0001))
     norm = F.to_json(F.array_sort(F.map_entries("attrs")))
     assert same_rows(
@@ -40,3 +44,13 @@ def test_build_equals_single_jobs_and_resumes(spark, sf0001):
 
     again = WarehouseBuild(spark, sf0001, out, parallel=2)
     assert {r.table_name: r.row_count for r in again.run().collect()} == counts
+
+
+def test_changed_code_gets_a_build_of_its_own():
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    (folder / "jobs").mkdir()
+    (folder / "jobs" / "orders.py").write_text("limit = 1")
+    before = code_fingerprint(folder)
+    assert code_fingerprint(folder) == before
+    (folder / "jobs" / "orders.py").write_text("limit = 2")
+    assert code_fingerprint(folder) != before
