@@ -85,10 +85,9 @@ DISGUISES = re.compile(rf"""
   | (?P<at>[ ]?[\[({{<][ ]?at[ ]?[\])}}>][ ]? | [ ]at[ ](?=[a-z0-9-]+[ ]?[\[({{<]?[ ]?dot\b))
   | (?P<dot>[ ]?[\[({{<][ ]?dot[ ]?[\])}}>][ ]? | (?<=[a-z0-9])[ ]dot[ ](?=[a-z0-9]))
 """, re.VERBOSE | re.IGNORECASE)
-# Every disguise has one of these; hyphens count as spaces. Three spelled digits or more have one
-# between spaces.
+# Every disguise has one of these; hyphens count as spaces. A spelled digit may end a sentence.
 HINTS = (" dot ", *(f"{mark}{space}{word}" for mark in "([{<" for space in ("", " ")
-                    for word in ("at", "dot")), *(f" {digit} " for digit in DIGITS))
+                    for word in ("at", "dot")), *(f" {digit}" for digit in DIGITS))
 
 
 def transduce(text: str) -> tuple[str, list[int], list[int]] | None:
@@ -116,14 +115,15 @@ def transduce(text: str) -> tuple[str, list[int], list[int]] | None:
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
-    """All spans by kind and start; the last item tells those that stand undisguised."""
+    """All spans by kind and start; the last item tells those that stand undisguised. What stands
+    undisguised may be a fragment of a disguised span, so only whole cover makes that one needless."""
     base = list(plain_spans(text))
     found = [(*s, True) for s in base]
     if made := transduce(text):
         plain, starts, ends = made
         for kind, a, b in plain_spans(plain):
             start, end = starts[a], ends[b - 1]
-            if not any(k == kind and s < end and start < e for k, s, e in base):
+            if not any(k == kind and s <= start and end <= e for k, s, e in base):
                 found.append((kind, start, end, False))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1]))
 
@@ -131,8 +131,8 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
 def personal_data(text: Column) -> Column:
     """The spans of personal data in a text, ordered by kind (email, ip, card, phone) and start:
     an array of ``kind``, ``start``, ``end`` (code points, end exclusive) and ``plain``, which is
-    false for disguised ones. A null text has none. Disguised spans overlap no plain one of their
-    kind."""
+    false for disguised ones. A null text has none. A disguised span may hold a plain one, of which
+    it is the whole, but no plain one of its kind covers it."""
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,plain:boolean>>")
     def find(texts: pd.Series) -> pd.Series:
         return pd.Series([[dict(zip(("kind", "start", "end", "plain"), s))

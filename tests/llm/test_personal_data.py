@@ -29,6 +29,24 @@ def test_found(text, kind, found):
     assert (kind, found) in got
 
 
+@pytest.mark.parametrize("text, kind, fragment, whole", [
+    ("to jоhn.smith@example.com.", "email", "hn.smith@example.com", "jоhn.smith@example.com"),
+    ("to john dot smith@example.com.", "email", "smith@example.com", "john dot smith@example.com"),
+    ("to ann@mail.example dot com.", "email", "ann@mail.example", "ann@mail.example dot com"),
+    ("call +1 234 555 01 zero zero.", "phone", "+1 234 555 01", "+1 234 555 01 zero zero"),
+    ("call +1 234 555 010 zero.", "phone", "+1 234 555 010", "+1 234 555 010 zero"),
+])
+def test_whole_span_beside_its_plain_fragment(text, kind, fragment, whole):
+    got = [(k, text[a:b], plain) for k, a, b, plain in find_spans(text)]
+    assert sorted(got) == sorted([(kind, fragment, True), (kind, whole, False)])
+
+
+def test_plain_spans_are_found_once():
+    text = "é１ ann@example.com, +1 234 555 0100, 10.0.0.1 and " + CARD
+    assert [(k, plain) for k, _, _, plain in find_spans(text)] == [
+        ("email", True), ("ip", True), ("card", True), ("phone", True)]
+
+
 @pytest.mark.parametrize("text", [
     "", "We met at noon. The dot is red.", "one two three", "999.1.1.1", "4111111111111112",
     "look at example.com", "+1 23", "a@b", "Пожалуйста, один", "seven at once"])
