@@ -39,10 +39,11 @@ PLACES = mixed(np.arange(TOKENS, dtype=np.uint64) + np.uint64(77))
 
 
 def runs_for(recall: float, similarity: float) -> int:
-    """Runs after which two texts of just that similarity share a path with chance ``recall``. On
-    the way, each shared path has a Poisson number of shared next steps, one on average."""
+    """Runs after which two texts of just that similarity share a path with chance ``recall``, also
+    where their bucket is large and split by all further steps. On the way, each shared path has a
+    Poisson number of shared next steps, one on average."""
     lives = 1.0
-    for _ in range(STEPS):
+    for _ in range(STEPS + MORE_STEPS):
         lives = 1 - exp(-lives)
     return ceil(log(1 - recall) / log(1 - lives))
 

@@ -6,7 +6,9 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 
+from shoplane.llm import near_duplicates as N
 from shoplane.llm.components import components
 from shoplane.llm.near_duplicates import near_duplicates
 
@@ -60,6 +62,28 @@ def test_equals_all_pairs(spark):
     assert wrong <= 0.01 * len(rows)
 
 
+def test_recall_in_split_buckets():
+    """Pairs that agree in about 80 % of their tokens still share a path after all further steps."""
+    rng, pairs = np.random.default_rng(3), 4000
+    one, other = rng.integers(0, 2**32, (2, pairs, N.TOKENS), np.uint32)
+    tokens = np.concatenate([one, np.where(rng.random(one.shape) < 0.8, one, other)])
+    sketch = (tokens >> 7).astype(np.uint8)
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(range(2 * pairs)), pa.array([t.tobytes() for t in tokens], pa.binary())],
+        names=["row", "tokens"])
+    made = list(N.follow_paths(N.runs_for(0.99, 0.8), 0.8)([rows]))
+    for _ in range(N.MORE_STEPS):
+        made = list(N.follow_further(0.8)(pa.RecordBatch.from_arrays(
+            [*b.columns, pa.array([sketch[r].tobytes() for r in np.asarray(b["row"])], pa.binary())],
+            names=["path", "row", "sketch"]) for b in made))
+    paths = [set() for _ in tokens]
+    for b in made:
+        for path, row in zip(b["path"].to_pylist(), b["row"].to_pylist()):
+            paths[row].add(path)
+    met = sum(not paths[i].isdisjoint(paths[i + pairs]) for i in range(pairs))
+    assert met >= 0.98 * pairs
+
+
 def test_components(spark):
     """A long chain, a star and a ring."""
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [
