@@ -26,8 +26,10 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; those without a text or a letter go."""
-    language = learn_profiles(docs).language(F.col("text"))
-    return docs.where(language["lang_pred"] != UNKNOWN)
+    profiles = learn_profiles(docs)
+    if not profiles.languages:  # no document tells its language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(profiles.language(F.col("text"))["lang_pred"] != UNKNOWN)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
