@@ -25,7 +25,8 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language; those without a text or a letter go."""
+    """Documents with a letter; those without a text or a letter go. This does not tell whether the
+    text is in one of the learned languages: one in another language stays."""
     profiles = learn_profiles(docs)
     if not profiles.languages:  # no document tells its language
         return docs.where(F.col("text").rlike(r"\p{L}"))
