@@ -6,6 +6,8 @@ are partitioned by size, and a partition of documents twice as large has twice a
 the part of a document's shingles that the signature keeps does not shrink in long documents, and
 a short item inside one is found as surely as in a short one. Documents that share a signature
 code with an item are candidates; the exact share of the item's shingles that they hold decides.
+
+Items of three or four words have no shingle; they are searched as one exact sequence of words.
 """
 
 from __future__ import annotations
@@ -19,23 +21,27 @@ from shoplane.llm.landing import landed
 from shoplane.sources.dictionary import bounded_broadcast
 
 SHINGLE_WORDS = 5
+FEWEST_WORDS = 3  # shorter items stand in many texts by chance
+# Scripts without spaces between words; each of their letters counts as a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 MISS_RATE = 1e-4
 # Signature codes of items that are sent to every executor at most; above, both sides shuffle.
 BROADCAST_CODES = 500_000
 
 
-def shingle_sets(texts: DataFrame) -> DataFrame:
-    """``id`` and ``held``, the distinct codes of the five-word sequences of ``text``, in order.
-    Words are runs of letters and digits in lower case. It is null where
-    there are fewer than five."""
-    n = SHINGLE_WORDS
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def shingle_sets(texts: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
+    """``id``, ``n_words`` and ``held``, the distinct codes of the sequences of ``n`` words of
+    ``text``, in order. Words are runs of letters and digits in lower case, or single letters in
+    scripts without spaces. ``held`` is null where there are fewer than ``n``."""
+    spaced = F.when(F.col("text").rlike(UNSPACED), F.regexp_replace("text", f"({UNSPACED})", " $1 ")
+                    ).otherwise(F.col("text"))
+    words = F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     # The codes are a column of their own: inside the next expression they would be made anew for
     # every shingle.
     codes = texts.select("id", F.transform(words, lambda w: F.xxhash64(w)).alias("codes"))
     made = F.transform(F.sequence(F.lit(0), F.size("codes") - n),
                        lambda i: F.xxhash64(*[F.get("codes", i + k) for k in range(n)]))
-    return codes.select("id", F.when(
+    return codes.select("id", F.size("codes").alias("n_words"), F.when(
         F.size("codes") >= n, F.sort_array(F.array_distinct(made))).alias("held"))
 
 
@@ -50,17 +56,30 @@ def extra_bits(fewest: int, containment: float) -> int:
     return 24
 
 
+def whole_items(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """Pairs of a text and an item of just ``n`` words that it holds."""
+    own = shingle_sets(items, n).where(F.col("n_words") == n).select(
+        F.col("id").alias("item"), F.explode("held").alias("code"))
+    return (shingle_sets(texts, n).select("id", F.explode_outer("held").alias("code"))
+            .join(bounded_broadcast(own, BROADCAST_CODES), "code")
+            .select("id", "item", F.lit(1.0).alias("contained")))
+
+
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_col: str = "item_id", item_text_col: str = "text", containment: float = 0.8
                ) -> DataFrame:
     """Pairs of a document and an item of which it holds ``containment`` of the shingles or more.
 
-    Returns the two ids and ``contained``, the exact share; one row per pair of ids. Texts of fewer
-    than five words, empty and null ones have no shingles and are in no pair.
+    Returns the two ids and ``contained``, the exact share; one row per pair of ids. Items of
+    three or four words count where they stand as a whole. Shorter, empty and null ones are in no
+    pair.
     """
-    wanted = landed(shingle_sets(items.select(
-        F.col(item_col).alias("id"), F.col(item_text_col).alias("text")))
-        .select(F.col("id").alias("item"), F.col("held").alias("own")), "items")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    items = items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
+    wanted = landed(shingle_sets(items).select(
+        F.col("id").alias("item"), "n_words", F.col("held").alias("own")), "items")
+    short = [r.n_words for r in wanted.where(F.col("n_words").between(
+        FEWEST_WORDS, SHINGLE_WORDS - 1)).select("n_words").distinct().collect()]
     wanted = wanted.where("own is not null")
     fewest = wanted.agg(F.min(F.size("own"))).first()[0]
     bits = extra_bits(fewest or 1, containment)
@@ -70,8 +89,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     index = landed(wanted.select("item", "own", F.posexplode("own").alias("i", "code"))
                    .select("item", "own", "code", parted.alias("from_bits")), "item-codes")
 
-    sets = shingle_sets(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    sized = sets.select("id", "held", F.coalesce(
+    sized = shingle_sets(texts).select("id", "held", F.coalesce(
         F.ceil(F.log2(F.size("held"))).cast("int") + bits, F.lit(0)).alias("bits"))
     signature = F.filter("held", lambda x, i: (i == 0) | (F.call_function(
         "shiftrightunsigned", x.bitwiseXOR(F.get("held", i - 1)), 64 - F.col("bits")) != 0))
@@ -80,9 +98,11 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     signed = (sized.withColumn("signature", signature)
               .select("id", "held", "bits", F.explode_outer("signature").alias("code")))
     shared = F.size(F.array_intersect("own", "held")) / F.size("own")
-    return (signed.join(bounded_broadcast(index, BROADCAST_CODES), "code")
-            .where(F.col("from_bits") <= F.col("bits"))
-            .select("id", "item", shared.alias("contained"))
-            .where(F.col("contained") >= containment)
-            .groupBy("id", "item").agg(F.max("contained").alias("contained"))
+    found = (signed.join(bounded_broadcast(index, BROADCAST_CODES), "code")
+             .where(F.col("from_bits") <= F.col("bits"))
+             .select("id", "item", shared.alias("contained"))
+             .where(F.col("contained") >= containment))
+    for n in short:
+        found = found.unionByName(whole_items(texts, items, n))
+    return (found.groupBy("id", "item").agg(F.max("contained").alias("contained"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "contained"))

@@ -37,6 +37,18 @@ def test_equals_all_pairs(spark):
     assert all(abs(expected[r.doc_id, r.item_id] - r.contained) < 1e-9 for r in got)
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = spark.createDataFrame([
+        (1, "So: Name the Capital!"), (2, "the capital name"), (3, "x who wrote this book y"),
+        (4, "我们问:水在几度时沸腾?请回答"), (5, "水在沸腾"), (6, None), (7, "name the")],
+        "doc_id long, text string")
+    items = spark.createDataFrame([
+        (1, "name the capital"), (2, "Who wrote this book?"), (3, "水在几度时沸腾"), (4, "the"), (5, "")],
+        "item_id long, text string")
+    got = find_items(docs, items).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = docs.withColumnRenamed("doc_id", "item_id")
