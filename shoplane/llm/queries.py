@@ -12,6 +12,7 @@ from shoplane.llm.languages import learn_profiles
 from shoplane.llm.mixing import mix
 from shoplane.llm.near_duplicates import near_duplicates
 from shoplane.llm.personal_data import KINDS, personal_data
+from shoplane.llm.pieces import decode_pieces, encode_pieces, packed_ids
 from shoplane.llm.quality_rules import learn_rules, text_statistics
 from shoplane.llm.samples import fold
 from shoplane.llm.site_lines import drop_boilerplate_lines
@@ -114,3 +115,15 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
                     .alias(f"n_{k}") for k in KINDS],
         F.sha2(listed(F.col("plain")).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("all")).alias("spans"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the number of its token ids, the SHA-256 of the ids and of the text that they
+    decode to, and how many of its bytes they stand for."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = F.col("ids")
+    return encode_pieces(documents(spark, root), model_file).select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
+        F.sha2(decode_pieces(ids, model_file).cast("binary"), 256).alias("decoded_sha256"),
+        F.element_at("ends", -1).cast("long").alias("n_bytes"))
