@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplane.llm.collocations import collocations
 from shoplane.llm.decontamination import find_items
 from shoplane.llm.languages import learn_profiles
 from shoplane.llm.mixing import mix
@@ -127,3 +128,8 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(packed_ids(ids), 256).alias("ids_sha256"),
         F.sha2(decode_pieces(ids, model_file).cast("binary"), 256).alias("decoded_sha256"),
         F.element_at("ends", -1).cast("long").alias("n_bytes"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(documents(spark, root))
