@@ -163,16 +163,21 @@ def prefix_trie(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 
     # A node's weight is the number of steps at or below it, so it falls along every conversation.
     prefix = ["depth", "pa", "pb"]
-    merged = steps.groupBy(*prefix).agg(
+    limit = isqrt(steps.count()) + 1
+    merged = landed(steps.groupBy(*prefix).agg(
         F.min("conv_id").alias("id"), F.count(F.lit(1)).alias("n_convs"),
-        F.sum(F.col("length") - F.col("depth") + 1).alias("weight"))
-    steps = landed(steps.join(merged, prefix).select(
+        F.sum(F.col("length") - F.col("depth") + 1).alias("weight")), "prefixes")
+    # Fewer nodes than the limit are shared by more conversations than that. They are sent to all
+    # tasks, so that no task gets every conversation that starts alike.
+    shared = F.broadcast(merged.where(F.col("n_convs") > limit))
+    steps = landed(steps.join(shared, prefix).unionByName(
+        steps.join(shared.select(prefix), prefix, "left_anti")
+        .join(merged.where(F.col("n_convs") <= limit), prefix)).select(
         "conv_id", "depth", "length", "words", "id", "n_convs", "weight"), "placed-steps")
 
     # Pieces end where the weight passes a multiple of the limit. Below the first multiple, a piece
     # is a whole subtree; above, a chain; so none has more nodes than the limit, and there are at
     # most about as many chains.
-    limit = isqrt(steps.count()) + 1
     path = steps.withColumn("band", F.floor(F.col("weight") / limit))
     top = F.min(F.struct("depth", "id")).over(Window.partitionBy("conv_id", "band"))
     above = steps.select("conv_id", (F.col("depth") + 1).alias("depth"), F.col("id").alias("parent"))
