@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.functions.text import explode_keywords, explode_words
@@ -53,23 +53,29 @@ def device_first_visit_of(events: DataFrame) -> DataFrame:
         "mid",
         F.col("ts").alias("first_ts"),
         F.col("is_new").alias("first_is_new"),
-        F.date_sub(day_of_millis("ts"),
-                   F.when(F.col("is_new") == "1", 0).otherwise(1)).alias("first_visit_day"),
+        first_visit_day(F.col("ts"), F.col("is_new")).alias("first_visit_day"),
     )
 
 
+def first_visit_day(ts: Column, is_new: Column) -> Column:
+    """First-visit day of a device whose first event came at ``ts`` with this flag."""
+    return F.date_sub(day_of_millis(ts), F.when(is_new == "1", 0).otherwise(1))
+
+
 def repair_new_visitor(events: DataFrame) -> DataFrame:
     """Add ``is_new_raw`` (as sent) and repair ``is_new``: a '1' on any day other than the
     device's first-visit day becomes '0'; other values stay."""
     first = device_first_visit_of(events).select(F.col("mid").alias("_fmid"),
                                                  "first_visit_day")
     joined = events.join(first, events["mid"].eqNullSafe(first["_fmid"]), "left")
-    repaired = (F.when((F.col("is_new") == "1") & (F.col("day") != F.col("first_visit_day")),
-                       F.lit("0"))
-                 .otherwise(F.col("is_new")))
-    return (joined.withColumn("is_new_raw", F.col("is_new"))
-                  .withColumn("is_new", repaired)
-                  .drop("_fmid"))
+    return with_repaired_flag(joined.drop("_fmid"))
+
+
+def with_repaired_flag(events: DataFrame) -> DataFrame:
+    """``is_new`` as sent becomes ``is_new_raw``; a '1' off the ``first_visit_day`` becomes '0'."""
+    off_day = (F.col("is_new") == "1") & (F.col("day") != F.col("first_visit_day"))
+    return (events.withColumn("is_new_raw", F.col("is_new"))
+                  .withColumn("is_new", F.when(off_day, F.lit("0")).otherwise(F.col("is_new"))))
 
 
 class TrafficLog:

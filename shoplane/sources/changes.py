@@ -63,7 +63,11 @@ def change_records(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     Columns: ``change_offset``, ``database``, ``table_name``, ``type``, ``ts``, ``xid``,
     ``data``, ``old``, then the ``carry`` columns of the kept copy.
     """
-    lines = parse_records(with_digest(raw), ("_digest", *carry))
+    return distinct_records(parse_records(with_digest(raw), ("_digest", *carry)), carry)
+
+
+def distinct_records(lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One record for each ``_digest`` of parsed lines, at the smallest offset."""
     # Copies have equal fields. The table is part of the key, so that a job that reads one table
     # shuffles only that table's records; fields that nobody reads are dropped.
     first = lines.groupBy("_digest", "database", "table_name", "type").agg(

@@ -105,7 +105,11 @@ def events(raw: DataFrame) -> DataFrame:
     ``has_page``, ``err_code``, ``err_msg``, ``has_err``, ``ts`` (epoch ms) and ``day``
     (+08:00 calendar day).
     """
-    lines = parse_events(with_digest(raw), ("_digest",))
+    return distinct_events(parse_events(with_digest(raw), ("_digest",)))
+
+
+def distinct_events(lines: DataFrame) -> DataFrame:
+    """One event for each ``_digest`` of parsed lines, at the smallest offset."""
     kinds = ["has_page", "has_start", "has_err"]
     columns = [c for c in lines.columns if c not in ("_digest", *kinds)]
     # Copies have equal fields, so the least value of each is the value. One aggregate for each
