@@ -54,6 +54,14 @@ def seconds_to_time(ts_s) -> Column:
     return F.timestamp_seconds(_col(ts_s))
 
 
-def first_present_time(*columns) -> Column:
-    """The first non-null of several business-time strings, parsed (operate, else create)."""
-    return F.coalesce(*[business_time(c) for c in columns])
+def utc_text(t) -> Column:
+    """An instant as UTC text, ``2026-03-02 01:02:03.04Z``; a fraction ends at its last digit that is
+    not zero, so such texts do not sort by time."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.concat(F.timestamp_add("MICROSECOND", F.unix_micros(_col(t)), epoch).cast("string"),
+                    F.lit("Z"))
+
+
+def utc_text_time(text) -> Column:
+    """The instant of a UTC text, by which row versions are ordered; bad text gives null."""
+    return _col(text).try_cast("timestamp")

@@ -79,6 +79,20 @@ def read_facts(spark: SparkSession, out: str, fact: str, schema: StructType) ->
     return valid.select(F.from_json("value", schema).alias("row")).select("row.*")
 
 
+def no_events(spark: SparkSession) -> TrafficLog:
+    """A behaviour log without events, whose facts have the columns of any other's."""
+    lines = spark.createDataFrame([], "log_offset long, value string")
+    return TrafficLog(repaired=with_repaired_flag(logs.parse_events(lines).withColumn(
+        "first_visit_day", F.lit(None).cast("date"))))
+
+
+def no_changes(spark: SparkSession) -> ShopChanges:
+    """A change feed without records."""
+    codes = spark.createDataFrame([], "dic_code string, dic_name string")
+    lines = spark.createDataFrame([], "change_offset long, value string")
+    return ShopChanges(None, codes, typed=changes.parse_records(lines))
+
+
 def start(feed: DataFrame, write_batch, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return (feed.writeStream.option("checkpointLocation", checkpoint)
             .trigger(**(trigger or AVAILABLE_NOW)).foreachBatch(write_batch).start())
@@ -100,11 +114,11 @@ def correct_trade_facts(spark: SparkSession, feed: str, dictionary: str, out: st
     """Order, payment, refund, cart, coupon, favourite, review and registration facts of the change
     feed, corrected by every record of their order, however late it arrives."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = changes.parse_records(logs.with_digest(batch), ("_digest",)).where(
-            F.col("database") == changes.SHOP_DATABASE)
+        lines = changes.parse_records(logs.with_digest(batch), ("_digest",))
         sinks.write_summary(lines.withColumns({"order": id_of(ORDER_ID), "line": id_of(LINE_ID)}),
                             f"{out}/records", batch_id)
-        known = spark.read.parquet(f"{out}/records").where(F.col("batch_id") <= batch_id)
+        known = spark.read.parquet(f"{out}/records").where(
+            (F.col("batch_id") <= batch_id) & (F.col("database") == changes.SHOP_DATABASE))
         new = known.where(F.col("batch_id") == batch_id)
         order_lines = known.where("table_name = 'order_detail' and order is not null")
         orders = landed(new.select("order").unionByName(

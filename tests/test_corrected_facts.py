@@ -36,7 +36,8 @@ def backwards(feed):
 def test_traffic_that_arrives_backwards(spark, sf0001, parts):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     feed = read_table(spark, sf0001, BEHAVIOUR_LOG)
-    replay(backwards(feed), out, lambda f, c: correct_traffic_facts(spark, f, out, c), parts)
+    replay(backwards(feed), out, lambda f, c: correct_traffic_facts(spark, f, out, c),
+           parts=parts)
     log = TrafficLog(feed)
     for fact, rows in {**{n: make(log) for n, make in TRAFFIC_FACTS.items()},
                        BOUNCES: log.bounces}.items():
