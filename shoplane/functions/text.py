@@ -45,6 +45,17 @@ def explode_keywords(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
               .withColumn("position", (F.col("position") + 1).cast("int")))
 
 
+# Han letters and all signs stand alone; other letters and digits belong to the run that they are in.
+UNIT_PATTERN = r"(?s)[\p{L}\p{N}&&[^\p{IsHan}]]+|."
+
+
+def text_units(text) -> Column:
+    """The units of a text, which together are the text: a term that does not cut a word is a
+    sequence of whole units."""
+    return F.regexp_extract_all(F.col(text) if isinstance(text, str) else text,
+                                F.lit(UNIT_PATTERN), 0)
+
+
 def space_words(text) -> Column:
     """Split on each single space; trailing empty words are dropped, an empty text is one
     empty word, and a text of spaces only has no words (Java ``String.split`` semantics)."""

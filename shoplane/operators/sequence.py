@@ -117,3 +117,25 @@ def dedup_with_expiry(df: DataFrame, keys: Sequence[str], time: str, tiebreak: s
                          bucket=F.floor(F.col(time) / width))
     passes = ~F.col("prev_exists") | (F.col(time) - F.col(f"prev_{time}") >= F.lit(int(ttl)))
     return prev.where(passes).select(*df.columns)
+
+
+def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], column: str,
+                 bucket: Column) -> DataFrame:
+    """Replace each null of ``column`` by the last value before it, in ``order`` within ``keys``.
+
+    This looks up what held at a row's time: in a union of values and questions, each question gets
+    the latest value. As in :func:`with_next`, one task sorts a key's rows of one ``bucket`` only; the
+    last value of earlier buckets comes from a table with one row per (key, bucket).
+    """
+    part = [*keys, "_bucket"]
+    b = df.withColumn("_bucket", bucket)
+    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumn("_local", F.last(column, ignorenulls=True).over(upto))
+    when = F.when(F.col(column).isNotNull(), F.struct(*order))
+    before = (Window.partitionBy(*keys).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ends = b.groupBy(*part).agg(F.max_by(column, when).alias("_end")).select(
+        *[F.col(c).alias(f"_e_{c}") for c in part],
+        F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    joined = local.join(ends, [local[c].eqNullSafe(ends[f"_e_{c}"]) for c in part], "left")
+    return joined.withColumn(column, F.coalesce("_local", "_carried")).select(*df.columns)

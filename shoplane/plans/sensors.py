@@ -15,27 +15,27 @@ from pyspark.sql import functions as F
 from shoplane.operators.joins import band_join
 from shoplane.operators.sequence import last_per_group
 from shoplane.sources.delimited import parse_delimited, rejected_lines
+from shoplane.sources.landing import landed
+from shoplane.sources.sinks import upsert_log
 from shoplane.sources.tables import SENSOR_NAMES, SENSOR_READINGS, read_table
 
 # Readings and names match when their times are at most this many seconds apart.
 NAME_JOIN_SECONDS = 10
 
-READING_KINDS = ["text", "integer"]
+READING_KINDS = ["text", "decimal", "integer"]
 
 
-def reading_rows_of(lines: DataFrame) -> DataFrame:
-    return parse_delimited(lines, "line", ["id", "vc", "ts"], ["text", "decimal", "integer"],
-                           ["line_offset"])
+def reading_rows_of(lines: DataFrame, keep: tuple[str, ...] = ("line_offset",)) -> DataFrame:
+    return parse_delimited(lines, "line", ["id", "vc", "ts"], READING_KINDS, list(keep))
 
 
-def name_rows_of(lines: DataFrame) -> DataFrame:
-    return parse_delimited(lines, "line", ["id", "name", "ts"], ["text", "text", "integer"],
-                           ["line_offset"])
+def name_rows_of(lines: DataFrame, keep: tuple[str, ...] = ("line_offset",)) -> DataFrame:
+    return parse_delimited(lines, "line", ["id", "name", "ts"], ["text", "text", "integer"], list(keep))
 
 
 def reading_rejects_of(lines: DataFrame) -> DataFrame:
     """Reading lines that do not parse, kept with their text for inspection."""
-    return rejected_lines(lines, "line", ["text", "decimal", "integer"]).select(
+    return rejected_lines(lines, "line", READING_KINDS).select(
         "line_offset", "line", "arrival_time")
 
 
@@ -91,3 +91,51 @@ def sensor_upsert_compact(spark: SparkSession, root: str) -> DataFrame:
     """Compacted upsert log of the sensor left join: the last row per sensor id."""
     readings, names = _feeds(spark, root)
     return compact_left_join(readings_with_names(readings, names, "left"))
+
+
+# What a log entry's value holds, and where the entry stands in the log.
+ENTRY = "name_offset bigint, vc double, id0 string, name string"
+ENTRY_ORDER = ["log_time", "reading_offset", "turn"]
+
+
+def log_entries(readings: DataFrame, names: DataFrame) -> DataFrame:
+    """The entries that a left join writes while readings and names (with ``arrival_time``) arrive.
+
+    A pair is written when the later of the two arrives; at the same time, the reading counts as the
+    earlier. A reading that finds no name is written without one, and that entry is withdrawn by a
+    tombstone just before the reading's first pair.
+    """
+    r = readings.select("id", "vc", F.col("ts").alias("reading_ts"),
+                        F.col("line_offset").alias("reading_offset"), F.col("arrival_time").alias("r_at"))
+    n = names.select(F.col("id").alias("id0"), "name", F.col("ts").alias("name_ts"),
+                     F.col("line_offset").alias("name_offset"), F.col("arrival_time").alias("n_at"))
+    both = landed(band_join(r, n, ["id"], ["id0"], "reading_ts", "name_ts", NAME_JOIN_SECONDS, "left"),
+                  "reading-pairs")
+    columns = ["id", "log_time", "is_tombstone", "turn", "reading_offset", "name_offset", "vc", "id0",
+               "name"]
+    pairs = both.where("id0 is not null").withColumns({
+        "log_time": F.greatest("r_at", "n_at"), "is_tombstone": F.lit(False), "turn": F.lit(2)})
+    alone = both.groupBy("reading_offset").agg(
+        *[F.any_value(c).alias(c) for c in ("id", "vc", "r_at")], F.min("n_at").alias("n_at")).where(
+        "n_at is null or n_at >= r_at").withColumns(
+        {c: F.lit(None).cast(kind) for c, kind in (("name_offset", "long"), ("id0", "string"),
+                                                   ("name", "string"))})
+    padded = alone.withColumns({"log_time": F.col("r_at"), "is_tombstone": F.lit(False),
+                                "turn": F.lit(0)})
+    withdrawn = alone.where("n_at is not null").withColumns({
+        "log_time": F.col("n_at"), "is_tombstone": F.lit(True), "turn": F.lit(1),
+        "vc": F.lit(None).cast("double")})
+    return pairs.select(columns).unionByName(padded.select(columns)).unionByName(withdrawn.select(columns))
+
+
+def sensor_upsert_log(spark: SparkSession, root: str) -> DataFrame:
+    """The log of the left join of readings and names, keyed by sensor id, as read back: every entry
+    that was written while both arrived, tombstones (without a value) included."""
+    keep = ("line_offset", "arrival_time")
+    entries = log_entries(reading_rows_of(read_table(spark, root, SENSOR_READINGS), keep),
+                          name_rows_of(read_table(spark, root, SENSOR_NAMES), keep))
+    log = landed(upsert_log(entries.select("name_offset", "vc", "id0", "name"), ["id"], ENTRY_ORDER,
+                            retract=F.col("is_tombstone"), source=entries), "sensor-log")
+    return log.select(F.from_json("key", "id string").alias("key"), "seq", F.col("value").isNull()
+                      .alias("is_tombstone"), F.from_json("value", ENTRY).alias("value")).select(
+        "key.id", "seq.log_time", "is_tombstone", "seq.reading_offset", "value.*")

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from shoplane.functions.text import explode_keywords, explode_words
 from shoplane.functions.timefmt import day_of_millis, millis_to_time
 from shoplane.operators.selection import is_entry_page, is_login_page, is_search_page
-from shoplane.operators.sequence import first_per_group, with_next, with_previous_day
+from shoplane.operators.sequence import (fill_forward, first_per_group, with_next,
+                                         with_previous_day)
 from shoplane.operators.windows import union_measures, window_aggregate, window_count
 from shoplane.sources import logs
 from shoplane.sources.landing import landed
@@ -282,6 +283,31 @@ def bounce_detail(spark: SparkSession, root: str) -> DataFrame:
     return _log(spark, root).bounces
 
 
+def session_detail_of(t: TrafficLog) -> DataFrame:
+    """Sessions of known devices: an entry page and all pages up to the device's next one. Every page
+    gets its session's entry page from the pages before it."""
+    pages = t.pages_as_sent.where(F.col("mid").isNotNull()).select(
+        "log_offset", "mid", "uid", "page_id", "during_time", "ts",
+        F.when(is_entry_page(), F.col("log_offset")).alias("entry"))
+    pages = fill_forward(pages, ["mid"], ["ts", "log_offset"], "entry",
+                         F.floor(F.col("ts") / F.lit(NEXT_PAGE_BUCKET_MS)))
+    order = F.struct("ts", "log_offset")
+    path = F.array_sort(F.collect_list(F.struct("ts", "log_offset", "page_id")))
+    return pages.where(F.col("entry").isNotNull()).groupBy("mid", "entry").agg(
+        F.min_by("uid", F.when(F.col("uid").isNotNull(), order)).alias("uid"),
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("page_ct"),
+        F.sum(F.coalesce("during_time", F.lit(0))).alias("dur_sum"),
+        F.transform(path, lambda p: p["page_id"]).alias("path")).select(
+        F.col("entry").alias("log_offset"), "mid", "uid", "start_ts", "end_ts", "page_ct", "dur_sum",
+        "path")
+
+
+def traffic_session_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Every visit to the shop as one row: who came, for how long, and the path of pages."""
+    return session_detail_of(_log(spark, root))
+
+
 def search_keyword_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Keywords of every search, one row per token occurrence."""
     return _log(spark, root).keyword_tokens

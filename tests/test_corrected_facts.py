@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoplane.plans.recovery import comparable, compared, replay, stream_recovery_check
+from shoplane.functions.timefmt import utc_text, utc_text_time
+from shoplane.plans.recovery import (comparable, compared, replay, stream_recovery_check,
+                                     summary_store_rows)
 from shoplane.plans.trade import ShopChanges
 from shoplane.plans.traffic import TrafficLog
 from shoplane.sources.tables import (BEHAVIOUR_LOG, CHANGE_FEED, CODE_DICTIONARY, read_table,
                                      table_path)
 from shoplane.streaming.corrected import (BOUNCES, TRAFFIC_FACTS, correct_trade_facts,
                                           correct_traffic_facts, read_facts)
+from shoplane.streaming.store import read_store, store_rows, write_changes
 
 
 def differences(fact, batch, stream):
@@ -54,3 +58,33 @@ def test_orders_that_arrive_backwards(spark, sf0001):
                        "payment_success_detail": shop.paid_lines}.items():
         wrong, n = differences(fact, rows, read_facts(spark, out, fact, rows.schema))
         assert not wrong and n, fact
+
+
+def test_stored_summaries_equal_the_batch_summaries(spark, sf0001):
+    rows = summary_store_rows(spark, sf0001).collect()
+    assert len({r.summary for r in rows}) == 11
+    assert {(r.stored_ct, r.batch_ct) for r in rows} == {(1, 1)}
+
+
+def test_store_corrects_and_removes_rows(spark):
+    """Versions are ordered by the time that their texts mean."""
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store"
+    def table(*rows):
+        return store_rows({"sales": spark.createDataFrame(
+            rows, "stt timestamp, edt timestamp, shop_id long, order_count long")})
+
+    start, end = dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2, 0, 0, 10)
+    write_changes(table((start, end, 1, 5), (start, end, None, 7)), store, 0)
+    write_changes(table((start, end, 1, 6)), store, 1)
+    write_changes(table((start, end, 1, 6)), store, 2)
+    row, = read_store(spark, store).collect()
+    assert row.labels == {"shop_id": "1"} and row.measures == {"order_count": 6}
+    assert spark.read.parquet(store).count() == 4
+
+
+def test_versions_sort_by_time_not_by_text(spark):
+    texts = ["2026-03-02 01:02:03.1Z", "2026-03-02 01:02:03Z", "2026-03-02 01:02:03.09Z"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").withColumn(
+        "time", utc_text_time("t"))
+    assert [r.t for r in rows.orderBy("time").collect()] == [texts[1], texts[2], texts[0]]
+    assert [r.back for r in rows.select(utc_text("time").alias("back")).collect()] == texts
