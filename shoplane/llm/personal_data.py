@@ -9,6 +9,7 @@ that it was read from, so what is found is reported at its place in the source t
 from __future__ import annotations
 
 import re
+import string
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -17,8 +18,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+MAILBOX = "._%+-" + string.ascii_letters + string.digits
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 KINDS = ("email", "ip", "card", "phone")
@@ -33,14 +35,28 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses from left to right, found from their @ on, so that each part of a text is read once."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        before = text[end:at]
+        start = end + len(before.rstrip(MAILBOX))
+        end = at + 1
+        if start < at and (domain := DOMAIN.match(text, end)):
+            end = domain.end()
+            yield start, end
+        at = text.find("@", end)
+
+
 def plain_spans(text: str) -> Iterator[Span]:
     """Every kind's spans, by kind and then start."""
     if "@" in text:
-        yield from (("email", *m.span()) for m in EMAIL.finditer(text))
+        yield from (("email", *span) for span in emails(text))
     if not re.search("[0-9]", text):
         return
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             yield "ip", *m.span()
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
@@ -87,7 +103,8 @@ DISGUISES = re.compile(rf"""
 """, re.VERBOSE | re.IGNORECASE)
 # Every disguise has one of these; hyphens count as spaces. A spelled digit may end a sentence.
 HINTS = (" dot ", *(f"{mark}{space}{word}" for mark in "([{<" for space in ("", " ")
-                    for word in ("at", "dot")), *(f" {digit}" for digit in DIGITS))
+                    for word in ("at", "dot")), *(f" {digit}" for digit in DIGITS),
+         "plus  ", *(f"plus {digit}" for digit in string.digits))
 
 
 def transduce(text: str) -> tuple[str, list[int], list[int]] | None:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
+
 import pytest
 
-from shoplane.llm.personal_data import find_spans, personal_data
+from shoplane.llm.personal_data import find_spans, personal_data, plain_spans
 
 CARD = "4111111111111111"  # a well-known test number
 
@@ -21,6 +25,7 @@ CARD = "4111111111111111"  # a well-known test number
     ("card " + "four " + "one " * 15 + "end", "card", "four " + ("one " * 15).strip()),
     ("call plus one two three five five five zero one zero zero!", "phone",
      "plus one two three five five five zero one zero zero"),
+    ("plus 1 234 555 0100", "phone", "plus 1 234 555 0100"),
     ("call ＋1 (234) 555-0100", "phone", "＋1 (234) 555-0100"),
     (f"x {CARD}", "card", CARD),
 ])
@@ -54,6 +59,28 @@ def test_clean(text):
     assert not find_spans(text)
 
 
+def test_plain_spans_equal_a_plain_search():
+    """Made-up strings of the characters that addresses consist of."""
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(6)
+    for _ in range(20_000):
+        text = "".join(rng.choices("ab.@-_ 10", [4, 2, 5, 2, 1, 1, 1, 2, 2], k=rng.randrange(40)))
+        want = [("email", *m.span()) for m in email.finditer(text)]
+        want += [("ip", *m.span()) for m in ip.finditer(text)
+                 if all(int(part) <= 255 for part in m[0].split("."))]
+        assert [s for s in plain_spans(text) if s[0] in ("email", "ip")] == want, text
+
+
+def test_very_long_runs():
+    for text in ("x" * 1_000_000 + " @", "@" + "x" * 1_000_000, "1" * 1_000_000, "a@" * 300_000,
+                 "+1" * 300_000, "0" * 1_000_000 + ".0.0.1"):
+        start = time.perf_counter()
+        found = find_spans(text)
+        assert time.perf_counter() - start < 10
+        assert [s[0] for s in found] == (["ip"] if text.endswith(".0.0.1") else [])
+
+
 def test_rows(spark):
     rows = [(1, "ann@example.com"), (2, None), (3, ""), (4, "x" * 200_000 + " 1.2.3.4"), (4, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
