@@ -32,6 +32,7 @@ TOKENS = 64
 STEPS = 3
 MORE_STEPS = 2
 BUCKET = 300  # a bucket with more texts is split
+SLICE_BYTES = 500_000
 
 Batches = Iterator[pa.RecordBatch]
 FACTORS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -63,7 +64,7 @@ def embed(batches: Batches) -> Batches:
     """(row, text) to the row, two codes of the words in order, the MinHash tokens and a sketch of
     one byte for each. Texts without words are left out."""
     for batch in batches:
-        for lo, hi, data, offsets in text_slices(batch.column(1)):
+        for lo, hi, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
             words = Words(data, offsets)
             if not len(words.start):
                 continue
@@ -196,7 +197,7 @@ def in_blocks(rows: DataFrame, key: str, sizes: DataFrame) -> DataFrame:
 def spell(batches: Batches) -> Batches:
     """(row, text, group) to the text's distinct shingle codes."""
     for batch in batches:
-        for lo, hi, data, offsets in text_slices(batch.column(1)):
+        for lo, hi, data, offsets in text_slices(batch.column(1), SLICE_BYTES):
             codes, text, _ = shingles(Words(data, offsets))
             cuts = np.searchsorted(text, np.arange(hi - lo + 1))
             yield pa.RecordBatch.from_arrays(
