@@ -18,9 +18,12 @@ from shoplane.llm.queries import CORPUS_WEIGHTS, corpus_levels, documents
 from shoplane.llm.site_lines import drop_boilerplate_lines
 
 
+KEY = "_document"
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a ``key`` of id and text, as several may share an id."""
-    return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("text_code")))
+    """The documents with a key of id and text, as several may share an id."""
+    return docs.withColumn(KEY, F.struct("doc_id", F.xxhash64("text").alias("text_code")))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,18 +49,18 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """The document with the least id of each group of near duplicates; of rows that are equal in id
     and text, one."""
     rows = keyed(docs)
-    groups = near_duplicates(rows, "key").groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("n"))
-    marked = landed(groups.where("key != class_id or n > 1"), "copies-to-drop")
-    repeated = rows.join(marked.where("key = class_id").select("key"), "key")
-    once = repeated.groupBy("key").agg(F.min(F.struct(*docs.columns)).alias("doc")).select("doc.*")
-    return rows.join(marked, "key", "left_anti").select(docs.columns).unionByName(once)
+    groups = near_duplicates(rows, KEY).groupBy(KEY, "class_id").agg(F.count(F.lit(1)).alias("n"))
+    marked = landed(groups.where(f"{KEY} != class_id or n > 1"), "copies-to-drop")
+    repeated = rows.join(marked.where(f"{KEY} = class_id").select(KEY), KEY)
+    once = repeated.groupBy(KEY).agg(F.min(F.struct(*docs.columns)).alias("doc")).select("doc.*")
+    return rows.join(marked, KEY, "left_anti").select(docs.columns).unionByName(once)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     rows = keyed(docs)
-    found = find_items(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "key")
-    return rows.join(landed(found.select("key").distinct(), "dropped"), "key", "left_anti").select(
+    found = find_items(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), KEY)
+    return rows.join(landed(found.select(KEY).distinct(), "dropped"), KEY, "left_anti").select(
         docs.columns)
 
 
