@@ -53,7 +53,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     marked = landed(groups.where(f"{KEY} != class_id or n > 1"), "copies-to-drop")
     repeated = rows.join(marked.where(f"{KEY} = class_id").select(KEY), KEY)
     once = repeated.groupBy(KEY).agg(F.min(F.struct(*docs.columns)).alias("doc")).select("doc.*")
-    return rows.join(marked, KEY, "left_anti").select(docs.columns).unionByName(once)
+    # Both sides grow with the corpus, so they are joined in the same way at every size.
+    return rows.join(marked.hint("merge"), KEY, "left_anti").select(docs.columns).unionByName(once)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
