@@ -21,8 +21,9 @@ def _compose(text: str) -> str:
         return body.strip()
     ctes = ",\n".join((SQL_DIR / f"_{u}.sql").read_text().strip() for u in uses)
     body = body.strip()
-    if body[:5].upper() == "WITH ":
-        return f"WITH {ctes},\n{body[5:]}"
+    for start in ("WITH RECURSIVE ", "WITH "):
+        if body.upper().startswith(start):
+            return f"{start}{ctes},\n{body[len(start):]}"
     return f"WITH {ctes}\n{body}"
 
 

@@ -27,6 +27,7 @@ from shoplane.functions.timefmt import day_of_millis, millis_to_time
 from shoplane.operators.selection import is_entry_page, is_login_page, is_search_page
 from shoplane.operators.sequence import (fill_forward, first_per_group, with_next,
                                          with_previous_day)
+from shoplane.operators.silence import let_through
 from shoplane.operators.windows import union_measures, window_aggregate, window_count
 from shoplane.sources import logs
 from shoplane.sources.landing import landed
@@ -41,6 +42,10 @@ PAGE_COLUMNS = (["log_offset"] + COMMON
 BOUNCE_TIMEOUT_MS = 10_000
 # Width of the time buckets that split one device's pages when looking for the next page.
 NEXT_PAGE_BUCKET_MS = 600_000
+# After an alert, further errors of the app version raise none for a day.
+ALERT_SILENCE_MS = 86_400_000
+# One app version can report a third of all errors, so its time buckets are short.
+ERROR_BUCKET_MS = 60_000
 # A returning user: previous login day at least this many days earlier.
 RETURNING_GAP_DAYS = 8
 
@@ -253,6 +258,28 @@ def error_log_detail(spark: SparkSession, root: str) -> DataFrame:
     return _log(spark, root).errors
 
 
+def error_alerts_of(t: TrafficLog) -> DataFrame:
+    """One row per alert: an app version's first error, and each first one a day or more after the
+    version's last alert, with the errors up to the next alert."""
+    errors = landed(t.events.where(F.col("has_err")).select(
+        "vc", "ts", "log_offset", "mid", F.col("err_code").alias("error_code")), "errors")
+    alerts = let_through(errors, ["vc"], "ts", "log_offset", ALERT_SILENCE_MS, ERROR_BUCKET_MS)
+    marked = errors.join(alerts.select("log_offset", F.struct("log_offset", "ts").alias("alert")),
+                         "log_offset", "left")
+    told = fill_forward(marked, ["vc"], ["ts", "log_offset"], "alert",
+                        F.floor(F.col("ts") / F.lit(ERROR_BUCKET_MS)))
+    return told.groupBy("alert", "vc").agg(
+        F.count(F.lit(1)).alias("error_ct"), F.countDistinct("mid").alias("device_ct"),
+        F.countDistinct("error_code").alias("code_ct")).select(
+        "alert.log_offset", "vc", "alert.ts", "error_ct", "device_ct", "code_ct")
+
+
+def error_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Client-error alerts per app version, silenced for a day after each, with the errors that each
+    one stands for."""
+    return error_alerts_of(_log(spark, root))
+
+
 def dirty_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined behaviour-log lines with their text."""
     return logs.dirty_log_lines(read_table(spark, root, BEHAVIOUR_LOG))
