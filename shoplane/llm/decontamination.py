@@ -5,9 +5,10 @@ the codes fall into bins by their leading bits, and the least code of each bin i
 are partitioned by size, and a partition of documents twice as large has twice as many bins, so
 the part of a document's shingles that the signature keeps does not shrink in long documents, and
 a short item inside one is found as surely as in a short one. Documents that share a signature
-code with an item are candidates; the exact share of the item's shingles that they hold decides.
+code with an item, and are large enough to hold it, are candidates. The exact share of the item's
+shingles that they hold decides. Only codes are sent to other tasks, never a text's whole set.
 
-Items of three or four words have no shingle; they are searched as one exact sequence of words.
+Items of less than five words have no shingle; they are searched as one exact sequence of words.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from shoplane.llm.landing import landed
 from shoplane.sources.dictionary import bounded_broadcast
 
 SHINGLE_WORDS = 5
-FEWEST_WORDS = 3  # shorter items stand in many texts by chance
 # Scripts without spaces between words; each of their letters counts as a word.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 MISS_RATE = 1e-4
@@ -66,42 +66,56 @@ def whole_items(texts: DataFrame, items: DataFrame, n: int) -> DataFrame:
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               item_col: str = "item_id", item_text_col: str = "text", containment: float = 0.8
-               ) -> DataFrame:
+               item_col: str = "item_id", item_text_col: str = "text", containment: float = 0.8,
+               fewest_words: int = 1) -> DataFrame:
     """Pairs of a document and an item of which it holds ``containment`` of the shingles or more.
 
-    Returns the two ids and ``contained``, the exact share; one row per pair of ids. Items of
-    three or four words count where they stand as a whole. Shorter, empty and null ones are in no
-    pair.
+    Returns the two ids and ``contained``, the exact share; one row per pair of ids. Items of less
+    than five words count where they stand as a whole. As those of one or two words stand in many
+    texts by chance, ``fewest_words`` can leave them out. Items without a word are in no pair.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     items = items.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
     wanted = landed(shingle_sets(items).select(
-        F.col("id").alias("item"), "n_words", F.col("held").alias("own")), "items")
+        F.monotonically_increasing_id().alias("row"), F.col("id").alias("item"), "n_words",
+        F.col("held").alias("own")), "items")
     short = [r.n_words for r in wanted.where(F.col("n_words").between(
-        FEWEST_WORDS, SHINGLE_WORDS - 1)).select("n_words").distinct().collect()]
-    wanted = wanted.where("own is not null")
+        max(fewest_words, 1), SHINGLE_WORDS - 1)).select("n_words").distinct().collect()]
+    wanted = wanted.where((F.col("n_words") >= fewest_words) & F.col("own").isNotNull())
     fewest = wanted.agg(F.min(F.size("own"))).first()[0]
     bits = extra_bits(fewest or 1, containment)
     # A code is the least of its bin once the bins part it from the code before it.
     parted = F.when(F.col("i") == 0, 0).otherwise(
         65 - F.length(F.bin(F.col("code").bitwiseXOR(F.get("own", F.col("i") - 1)))))
-    index = landed(wanted.select("item", "own", F.posexplode("own").alias("i", "code"))
-                   .select("item", "own", "code", parted.alias("from_bits")), "item-codes")
+    index = landed(
+        wanted.select("row", "item", "own", F.posexplode("own").alias("i", "code"))
+        .select("row", "item", F.size("own").alias("n_own"), "code", parted.alias("from_bits")),
+        "item-codes")
+    index = bounded_broadcast(index, BROADCAST_CODES)
 
     sized = shingle_sets(texts).select("id", "held", F.coalesce(
         F.ceil(F.log2(F.size("held"))).cast("int") + bits, F.lit(0)).alias("bits"))
     signature = F.filter("held", lambda x, i: (i == 0) | (F.call_function(
         "shiftrightunsigned", x.bitwiseXOR(F.get("held", i - 1)), 64 - F.col("bits")) != 0))
-    # The outer form: before the inner one, Spark would filter on the array's size and, for that,
-    # make every set twice.
+    # The outer form, and a size that is never null: else Spark would filter on them before the join
+    # and, for that, make every set again.
     signed = (sized.withColumn("signature", signature)
-              .select("id", "held", "bits", F.explode_outer("signature").alias("code")))
-    shared = F.size(F.array_intersect("own", "held")) / F.size("own")
-    found = (signed.join(bounded_broadcast(index, BROADCAST_CODES), "code")
-             .where(F.col("from_bits") <= F.col("bits"))
-             .select("id", "item", shared.alias("contained"))
-             .where(F.col("contained") >= containment))
+              .select("id", F.coalesce(F.size("held"), F.lit(0)).alias("n_held"), "bits",
+                      F.explode_outer("signature").alias("code")))
+    candidates = landed(
+        signed.join(index, "code")
+        .where((F.col("from_bits") <= F.col("bits"))
+               & (F.col("n_held") >= containment * F.col("n_own"))).select("id").distinct(),
+        "candidates")
+
+    # Documents may share an id, so each row gets a number, before it is spread over its codes.
+    held = (shingle_sets(texts.join(candidates, "id", "left_semi"))
+            .withColumn("doc", F.monotonically_increasing_id())
+            .select("doc", "id", F.explode_outer("held").alias("code")))
+    shared = F.count(F.lit(1)) / F.first("n_own")
+    found = (held.join(index, "code").groupBy("doc", "id", "row", "item")
+             .agg(shared.alias("contained")).where(F.col("contained") >= containment)
+             .select("id", "item", "contained"))
     for n in short:
         found = found.unionByName(whole_items(texts, items, n))
     return (found.groupBy("id", "item").agg(F.max("contained").alias("contained"))

@@ -45,8 +45,21 @@ def test_short_items_and_scripts_without_spaces(spark):
     items = spark.createDataFrame([
         (1, "name the capital"), (2, "Who wrote this book?"), (3, "水在几度时沸腾"), (4, "the"), (5, "")],
         "item_id long, text string")
+    whole = [(1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0)]
     got = find_items(docs, items).collect()
-    assert sorted(map(tuple, got)) == [(1, 1, 1.0), (3, 2, 1.0), (4, 3, 1.0)]
+    assert sorted(map(tuple, got)) == sorted([*whole, (1, 4, 1.0), (2, 4, 1.0), (7, 4, 1.0)])
+    assert sorted(map(tuple, find_items(docs, items, fewest_words=3).collect())) == whole
+
+
+def test_long_item_and_repeated_ids(spark):
+    """An item of 5000 made-up words, in rows that share ids and in one that holds half of it."""
+    words = [f"w{i}" for i in range(5000)]
+    item = " ".join(words)
+    docs = spark.createDataFrame(
+        [(1, f"so {item} on"), (1, f"so {item} on"), (2, " ".join(words[:2500])),
+         (2, " ".join(words[2500:])), (3, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item), (7, item)], "item_id long, text string")
+    assert [tuple(r) for r in find_items(docs, items).collect()] == [(1, 7, 1.0)]
 
 
 def test_empty_tables(spark):
