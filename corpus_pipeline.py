@@ -58,9 +58,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item of three words or more; shorter ones stand in clean
+    documents by chance."""
     rows = keyed(docs)
-    found = find_items(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), KEY)
+    found = find_items(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), KEY, fewest_words=3)
     return rows.join(landed(found.select(KEY).distinct(), "dropped"), KEY, "left_anti").select(
         docs.columns)
 
