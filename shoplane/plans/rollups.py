@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplane.functions.timefmt import day_of_millis, day_of_time
-from shoplane.functions.values import MONEY
+from shoplane.functions.values import MONEY, typed_field, typed_fields
 from shoplane.operators.joins import enrich
+from shoplane.operators.sequence import last_per_group
 from shoplane.operators.windows import union_measures
 from shoplane.plans.dims import Dimensions
 from shoplane.plans.summaries import shop_and_dimensions
-from shoplane.plans.trade import ShopChanges, landed_changes
+from shoplane.plans.trade import (PAYMENT_SUCCEEDED, REFUND_PAYMENT_DONE, ShopChanges,
+                                  landed_changes)
 from shoplane.plans.traffic import TrafficLog
 from shoplane.sources.tables import BEHAVIOUR_LOG, read_table
 
@@ -44,6 +46,50 @@ def order_line_lifecycle_of(c: ShopChanges) -> DataFrame:
                       "current_status")
 
 
+def order_settlement_of(c: ShopChanges) -> DataFrame:
+    """Each order's total against its lines, payments and refunds. A line, payment or refund counts once,
+    by its latest record; records without an id of their own count in no sum."""
+    data = F.col("data")
+    ids = {"id": "id", "order_id": "id"}
+
+    def amounts(table: str, counts, field: str, name: str) -> DataFrame:
+        counted = c.table(table).where(counts).select(
+            *typed_fields(data, ids), "ts", "change_offset",
+            F.coalesce(typed_field(data, field, "money"), F.lit(0).cast(MONEY)).alias(name))
+        return last_per_group(counted.where("id is not null"), ["id"], ["ts", "change_offset"]
+                              ).select("order_id", name)
+
+    orders = last_per_group(
+        c.table("order_info").select(
+            typed_field(data, "id", "id").alias("order_id"), "ts", "change_offset",
+            *typed_fields(data, {"order_status": "text", "total_amount": "money",
+                                 "feight_fee": "money", "feight_fee_reduce": "money"})),
+        ["order_id"], ["ts", "change_offset"]).select(
+        "order_id", F.struct("order_status", "total_amount", (
+            F.coalesce("feight_fee", F.lit(0)) - F.coalesce("feight_fee_reduce", F.lit(0))
+        ).cast(MONEY).alias("freight")).alias("order"))
+    named = c.records.where(F.col("table_name").isin("order_detail", "payment_info", "refund_payment"))
+    rows = [orders, named.select(typed_field(data, "order_id", "id").alias("order_id")),
+            amounts("order_detail", F.col("type") == "insert", "split_total_amount", "lines"),
+            amounts("payment_info", data["payment_status"] == PAYMENT_SUCCEEDED, "total_amount",
+                    "paid"),
+            amounts("refund_payment", data["refund_status"] == REFUND_PAYMENT_DONE, "total_amount",
+                    "refunded")]
+    together = rows[0]
+    for more in rows[1:]:
+        together = together.unionByName(more, allowMissingColumns=True)
+    sums = together.where("order_id is not null").groupBy("order_id").agg(
+        F.max("order").alias("order"), *[F.sum(m).alias(m) for m in ("lines", "paid", "refunded")])
+    total, line_amount = F.col("order.total_amount"), F.coalesce("lines", F.lit(0))
+    return sums.select(
+        "order_id", "order.order_status", "order.total_amount", "order.freight",
+        line_amount.cast(MONEY).alias("line_amount"),
+        F.coalesce("paid", F.lit(0)).cast(MONEY).alias("paid_amount"),
+        F.coalesce("refunded", F.lit(0)).cast(MONEY).alias("refunded_amount"),
+        (total - line_amount - F.col("order.freight")).cast(MONEY).alias("line_gap"),
+        (F.col("paid") - total).cast(MONEY).alias("payment_gap"))
+
+
 def coupon_lifecycle_of(c: ShopChanges) -> DataFrame:
     base = ["id", "coupon_id", "user_id", "ts", "change_offset"]
     claims = c.coupon_claims.select(*base, F.lit(None).cast("bigint").alias("order_id"),
@@ -199,3 +245,9 @@ def sku_daily_interactions(spark: SparkSession, root: str) -> DataFrame:
 def order_line_enriched(spark: SparkSession, root: str) -> DataFrame:
     """Placed lines with province, product family, trademark and category names."""
     return order_line_enriched_of(*shop_and_dimensions(spark, root))
+
+
+def order_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's total against its lines, payments and refunds, to find those that don't balance."""
+    return order_settlement_of(landed_changes(spark, root, "order_info", "order_detail", "payment_info",
+                                              "refund_payment"))

@@ -446,10 +446,17 @@ def shop_changes(spark: SparkSession, root: str) -> ShopChanges:
                        read_table(spark, root, CODE_DICTIONARY))
 
 
-def landed_changes(spark: SparkSession, root: str) -> ShopChanges:
-    """Facts for a job that joins several source tables: the feed is parsed and de-duplicated
-    once and landed by table."""
+# Source tables of the order-wide join.
+ORDER_TABLES = ("order_detail", "order_detail_activity", "order_detail_coupon", "order_info")
+REFUND_TABLES = ("order_info", "order_refund_info", "refund_payment")
+
+
+def landed_changes(spark: SparkSession, root: str, *tables: str) -> ShopChanges:
+    """Facts for a job that joins several source ``tables`` (all, if none is named): the feed is
+    parsed and de-duplicated once and landed by table."""
     records = changes.shop_records(read_table(spark, root, CHANGE_FEED))
+    if tables:
+        records = records.where(F.col("table_name").isin(*tables))
     return ShopChanges(None, read_table(spark, root, CODE_DICTIONARY),
                        typed=landed(records, "changes", ("table_name",)))
 
@@ -473,37 +480,37 @@ def cart_add_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def order_wide_detail(spark: SparkSession, root: str) -> DataFrame:
     """Order lines joined to every insert and update of their order."""
-    return landed_changes(spark, root).order_wide
+    return landed_changes(spark, root, *ORDER_TABLES).order_wide
 
 
 def order_placed_detail(spark: SparkSession, root: str) -> DataFrame:
     """Placed order lines."""
-    return landed_changes(spark, root).placed
+    return landed_changes(spark, root, *ORDER_TABLES).placed
 
 
 def order_cancel_detail(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled order lines."""
-    return landed_changes(spark, root).cancelled
+    return landed_changes(spark, root, *ORDER_TABLES).cancelled
 
 
 def payment_success_detail(spark: SparkSession, root: str) -> DataFrame:
     """Paid order lines, one per line."""
-    return landed_changes(spark, root).paid_lines
+    return landed_changes(spark, root, *ORDER_TABLES, "payment_info").paid_lines
 
 
 def refund_request_detail(spark: SparkSession, root: str) -> DataFrame:
     """Refund requests joined to the order change that requested the refund."""
-    return landed_changes(spark, root).refund_requests
+    return landed_changes(spark, root, "order_info", "order_refund_info").refund_requests
 
 
 def refund_payment_detail(spark: SparkSession, root: str) -> DataFrame:
     """Refund payments joined to the refunded order and the request, without status filters."""
-    return landed_changes(spark, root).refund_payments(strict=False)
+    return landed_changes(spark, root, *REFUND_TABLES).refund_payments(strict=False)
 
 
 def refund_payment_detail_strict(spark: SparkSession, root: str) -> DataFrame:
     """Successful refund payments of completed refund requests only."""
-    return landed_changes(spark, root).refund_payments(strict=True)
+    return landed_changes(spark, root, *REFUND_TABLES).refund_payments(strict=True)
 
 
 def coupon_claim_detail(spark: SparkSession, root: str) -> DataFrame:
@@ -543,4 +550,4 @@ def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def order_line_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current state of every order line."""
-    return landed_changes(spark, root).latest_lines
+    return landed_changes(spark, root, *ORDER_TABLES).latest_lines
