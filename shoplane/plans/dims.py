@@ -43,7 +43,7 @@ def load_records(bootstrap: DataFrame, feed: DataFrame) -> DataFrame:
     raw = (bootstrap.select("change_offset", "value", F.lit(True).alias("from_bootstrap"))
            .unionByName(feed.select("change_offset", "value",
                                     F.lit(False).alias("from_bootstrap"))))
-    return changes.change_records(raw, carry=("from_bootstrap",))
+    return changes.whole_records(raw, carry=("from_bootstrap",))
 
 
 def routed_records(records: DataFrame, rules: DataFrame) -> DataFrame:

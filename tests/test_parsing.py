@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from shoplane.functions.text import explode_words
 from shoplane.plans.trade import ShopChanges
-from shoplane.sources.changes import change_records, dirty_change_lines
-from shoplane.sources.logs import dirty_log_lines, events
+from shoplane.sources.changes import change_records, dirty_change_lines, whole_records
+from shoplane.sources.logs import (dirty_log_lines, events, events_beside_dirty, split_repeats,
+                                   whole_events)
 
 EVENT = '{"common":{"mid":"m1"},"page":{"page_id":"home","during_time":5},"ts":1772380800000}'
 CHANGE = '{"database":"shop_db","table":"t","type":"insert","ts":1772380800,"data":{"id":1}}'
@@ -55,3 +56,26 @@ def test_values_out_of_range_stop_no_job(spark):
 def test_word_before_a_final_line_break(spark):
     searches = spark.createDataFrame([(1, "abc \n")], "log_offset long, item string")
     assert explode_words(searches, "item", ["log_offset"]).count() == 2
+
+
+def test_only_repeated_lines_are_set_apart(spark):
+    """Lines that stand once need no shuffle, and the records are the same as with one for all."""
+    def rows(df):
+        return sorted(map(repr, df.collect()))
+
+    def feed(line, offset):
+        other = line.replace("17723808", "17723809")
+        return spark.createDataFrame(
+            [(1, line, None), (2, other, None), (3, line, None), (3, line, None), (4, "{", None),
+             (5, "{", None), (6, None, None), (7, "[", None)],
+            f"{offset} long, value string, arrival_time timestamp")
+
+    log, shop = feed(EVENT, "log_offset"), feed(CHANGE, "change_offset")
+    once, repeated = split_repeats(log)
+    assert sorted(r.log_offset for r in once.collect()) == [2, 7]
+    assert sorted(r.log_offset for r in repeated.collect()) == [1, 3, 3, 4, 5]
+    assert rows(whole_events(log)) == rows(events(log))
+    assert rows(whole_records(shop)) == rows(change_records(shop))
+    both = events_beside_dirty(log)
+    assert rows(both.where("dirty is null").drop("dirty")) == rows(events(log))
+    assert rows(both.where("dirty is not null").select("dirty.*")) == rows(dirty_log_lines(log))
