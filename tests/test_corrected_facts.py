@@ -16,7 +16,7 @@ from shoplane.plans.traffic import TrafficLog
 from shoplane.sources.tables import (BEHAVIOUR_LOG, CHANGE_FEED, CODE_DICTIONARY, read_table,
                                      table_path)
 from shoplane.streaming.corrected import (BOUNCES, TRAFFIC_FACTS, correct_trade_facts,
-                                          correct_traffic_facts, read_facts)
+                                          correct_traffic_facts, outdated, read_facts)
 from shoplane.streaming.store import read_store, store_rows, write_changes
 
 
@@ -88,3 +88,22 @@ def test_versions_sort_by_time_not_by_text(spark):
         "time", utc_text_time("t"))
     assert [r.t for r in rows.orderBy("time").collect()] == [texts[1], texts[2], texts[0]]
     assert [r.back for r in rows.select(utc_text("time").alias("back")).collect()] == texts
+
+
+def test_days_that_disagree_are_compared_row_by_row(spark):
+    """Also when both sides have as many rows, and on rows without a day."""
+    day = dt.date(2026, 3, 2)
+    sides = {"batch": [(day, "a"), (day, "a"), (day, "b"), (None, "a"), (dt.date(2026, 3, 3), "c")],
+             "stream": [(day, "a"), (day, "b"), (day, "b"), (None, "b"), (dt.date(2026, 3, 3), "c")]}
+    rows = spark.createDataFrame([("visits", d, text, side) for side, found in sides.items()
+                                  for d, text in found], "fact string, day date, digest string, side string")
+    got = {r.day: tuple(r)[2:] for r in compared(rows).collect()}
+    assert got == {day: (3, 3, 1, 1), None: (1, 1, 1, 1), dt.date(2026, 3, 3): (1, 1, 0, 0)}
+
+
+def test_only_messages_made_anew_are_outdated(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for batch, scopes in enumerate([["1", "2", "2"], ["2", "3"], ["2"]]):
+        spark.createDataFrame([(s,) for s in scopes], "scope string").write.parquet(
+            f"{out}/touched/batch_id={batch}")
+    assert sorted(map(tuple, outdated(spark, out).collect())) == [("2", 0), ("2", 1)]
