@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from shoplane.llm.wordcodes import text_slices
 
 DIMENSIONS = 1024
 SLICE_BYTES = 1_000_000
+BLOCK = 1024
 SEED = 20
 UNKNOWN = "und"
 
@@ -47,18 +47,20 @@ def text_vectors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     """One vector per text, and how many letters the text has."""
     n = len(offsets) - 1
     starts_character = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    text = np.repeat(np.arange(n), np.diff(starts_character[offsets]))
-    points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    letter = letters()[points]
+    text = np.repeat(np.arange(n, dtype=np.int32), np.diff(starts_character[offsets]))
+    del starts_character
+    letter = letters()[np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)]
     found = np.bincount(text[letter > 0], minlength=n)
     keep = letter > 0
     keep[1:] |= letter[:-1] > 0  # the first character after a word stands for the whole gap
     text, letter = text[keep], letter[keep]
     if len(letter) < 3:
         return np.zeros((n, DIMENSIONS), np.float32), found
-    alphabet, place = np.unique(letter, return_inverse=True)
+    alphabet = np.unique(letter)
+    place = np.searchsorted(alphabet, letter)
     size = len(alphabet)
     gram = (place[:-2] * size + place[1:-1]) * size + place[2:]
+    del place
     whole = text[:-2] == text[2:]
     gram, text = gram[whole], text[:-2][whole]
     if size**3 <= 2**24:
@@ -70,12 +72,14 @@ def text_vectors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     vectors = np.stack([letter_vector(int(c)) for c in alphabet])
     made = np.zeros((n, DIMENSIONS), np.float32)
     turned = [np.roll(vectors, k, axis=1) for k in (2, 1, 0)]
-    block = max(256, min(4096, 2**21 // n))  # bounds the memory for many trigrams or texts
+    block = max(256, min(BLOCK, 2**20 // n))  # bounds the memory for many trigrams or texts
     for lo in range(0, len(distinct), block):
         own = distinct[lo:lo + block]
-        grams = turned[0][own // size**2] * turned[1][own // size % size] * turned[2][own % size]
+        grams = turned[0][own // size**2]
+        grams *= turned[1][own // size % size]
+        grams *= turned[2][own % size]
         inside = (gram >= lo) & (gram < lo + len(own))
-        counts = np.bincount(text[inside] * len(own) + gram[inside] - lo, minlength=n * len(own))
+        counts = np.bincount(text[inside].astype(np.int64) * len(own) + gram[inside] - lo, minlength=n * len(own))
         made += counts.reshape(n, -1).astype(np.float32) @ grams
     return made, found
 
@@ -96,18 +100,18 @@ class Profiles:
         scale = np.linalg.norm(self.prototypes, axis=1)
         prototypes = self.prototypes / np.maximum(scale, 1e-9)[:, None]
 
-        @F.pandas_udf("lang_pred string, score double")
-        def compare(texts: pd.Series) -> pd.DataFrame:
+        @F.arrow_udf("lang_pred string, score double")
+        def compare(texts: pa.Array) -> pa.Array:
             best, score = [], []
-            for _, _, data, offsets in text_slices(pa.array(texts, pa.large_string()), SLICE_BYTES):
+            for _, _, data, offsets in text_slices(texts, SLICE_BYTES):
                 vectors, found = text_vectors(data, offsets)
                 scale = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
                 cosine = vectors @ prototypes.T / scale[:, None]
                 best.append(np.where(found > 0, cosine.argmax(axis=1), len(languages) - 1))
                 score.append(np.where(found > 0, cosine.max(axis=1).clip(0, 1), 0))
-            return pd.DataFrame({
-                "lang_pred": languages[np.concatenate([*best, np.zeros(0, int)])],
-                "score": np.concatenate([*score, np.zeros(0)]).astype(float)})
+            return pa.StructArray.from_arrays(
+                [pa.array(languages[np.concatenate([*best, np.zeros(0, int)])], pa.string()),
+                 pa.array(np.concatenate([*score, np.zeros(0)]).astype(float))], ["lang_pred", "score"])
 
         return compare(F.coalesce(text, F.lit("")))
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shoplane.llm import languages as L
 from shoplane.llm.samples import fold
+from shoplane.llm.wordcodes import text_slices
 
 
 def test_text_vector_is_the_sum_of_trigram_products():
@@ -39,3 +43,16 @@ def test_odd_rows(spark):
     none = docs.where("doc_id = 0")
     assert L.learn_profiles(none).predict(docs).where("lang_pred = 'und'").count() == len(rows)
     assert L.learn_profiles(docs).predict(none).count() == 0
+
+
+def test_memory_does_not_grow_with_a_batch():
+    """A worker holds a slice of its texts at a time, also where they have many different trigrams."""
+    made = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz "), (1500, 2000))  # made up
+    texts = pa.array(["".join(t) for t in made])
+    L.letters()
+    tracemalloc.start()
+    for _, _, data, offsets in text_slices(texts, L.SLICE_BYTES):
+        L.text_vectors(data, offsets)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 40e6
