@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -107,3 +108,19 @@ def test_only_messages_made_anew_are_outdated(spark):
         spark.createDataFrame([(s,) for s in scopes], "scope string").write.parquet(
             f"{out}/touched/batch_id={batch}")
     assert sorted(map(tuple, outdated(spark, out).collect())) == [("2", 0), ("2", 1)]
+
+
+def test_a_much_later_page_leaves_the_day_before_as_it_is(spark):
+    """Only a next page within seconds changes whether the last page of the day before bounced."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    midnight = dt.datetime(2026, 3, 3, tzinfo=dt.timezone(dt.timedelta(hours=8)))
+    # Made up for the test: (offset, device, seconds from midnight, page before); the last two arrive later.
+    pages = [(1, "far", -40_000, None), (2, "near", -2, None), (3, "far", 40_000, "home"), (4, "near", 3, "home")]
+    feed = spark.createDataFrame([(offset, dt.datetime(2026, 3, 4 + offset // 3), json.dumps({
+        "common": {"mid": mid, "is_new": "0"}, "page": {"page_id": "home", "last_page_id": last},
+        "ts": int(midnight.timestamp() + second) * 1000})) for offset, mid, second, last in pages],
+        "log_offset long, arrival_time timestamp, value string")
+    replay(feed, out, lambda f, c: correct_traffic_facts(spark, f, out, c), parts=2)
+    assert list(map(tuple, outdated(spark, out).collect())) == [("2", 0)]
+    bounces = read_facts(spark, out, BOUNCES, TrafficLog(feed).bounces.schema)
+    assert [r.log_offset for r in bounces.collect()] == [1]
